@@ -156,3 +156,38 @@ RATING_BY_BRAND_SQL = (f"SELECT coalesce(brand, '') AS name, {_BIN} AS rating, c
                        "FROM deal_snapshots GROUP BY 1, 2")
 RATING_BY_SOURCE_SQL = (f"SELECT coalesce(data_source, '') AS name, {_BIN} AS rating, "
                         "count(*) AS count FROM deal_snapshots GROUP BY 1, 2")
+
+
+# Row-level views of the rules ---------------------------------------------------------
+
+def classify_product_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every deal row with ``type`` inserted after ``title``."""
+    deals = read_deals(spark, data_dir)
+    cols = deals.columns
+    at = cols.index("title") + 1
+    return deals.select(*cols[:at], product_type("title").alias("type"), *cols[at:])
+
+
+def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every deal row with numeric amounts, their difference and validity."""
+    return with_price_amounts(read_deals(spark, data_dir).select(
+        "data_source", "title", "brand", "deal_price", "list_price"))
+
+
+def with_rating_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every deal row with the lower edge of its half-star rating bin."""
+    return read_deals(spark, data_dir).select("data_source", "title", "brand", "avg_rating",
+                                              rating_bin("avg_rating").alias("rating_bin"))
+
+
+_SNAP = ("snapshot_date, data_source, title, {t}brand, deal_price, list_price, multi_item_t_f, "
+         "avg_rating, amount_rating, deal_start, deal_end, description")
+CLASSIFY_PRODUCT_TYPE_SQL = (f"SELECT {_SNAP.format(t=duckdb_product_type('title') + ' AS type, ')} "
+                             "FROM deal_snapshots")
+NORMALIZE_PRICES_SQL = (
+    f"SELECT data_source, title, brand, deal_price, list_price, {duckdb_amount('deal_price')} "
+    f"AS deal_amount, {duckdb_amount('list_price')} AS list_amount, {_DIFF} AS price_diff, "
+    f"{duckdb_amount('deal_price')} IS NOT NULL AND {duckdb_amount('list_price')} IS NOT NULL "
+    f"AS price_ok FROM deal_snapshots")
+WITH_RATING_BIN_SQL = (f"SELECT data_source, title, brand, avg_rating, {_BIN} AS rating_bin "
+                       "FROM deal_snapshots")
