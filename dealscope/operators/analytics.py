@@ -36,20 +36,30 @@ def _buckets(spark: SparkSession) -> int:
 
 # Discounts ------------------------------------------------------------------------------
 
+def discount_pct(deal_amount: Column, list_amount: Column) -> Column:
+    """Percentage discount, null unless both amounts are valid and the list
+    amount is positive."""
+    return F.when(deal_amount.isNotNull() & (list_amount > 0),
+                  F.lit(100.0) * (list_amount - deal_amount).cast("double")
+                  / list_amount.cast("double"))
+
+
 def discount_rows(deals: DataFrame) -> DataFrame:
-    """Rows with both amounts valid and a positive list amount, with pct."""
-    d, l = price_amount("deal_price"), price_amount("list_price")
-    rows = deals.select("data_source", group_key(product_type("title")).alias("type"),
-                        d.alias("deal_amount"), l.alias("list_amount"))
-    return (rows.where(F.col("deal_amount").isNotNull() & (F.col("list_amount") > 0))
-            .withColumn("pct", (F.lit(100.0) * (F.col("list_amount") - F.col("deal_amount"))
-                                .cast("double") / F.col("list_amount").cast("double"))))
+    """(data_source, type, pct) per row; pct is null for rows that do not count.
+
+    Aggregates over pct skip the nulls, so the amounts are parsed once per
+    row instead of once in a filter and again in the projection.
+    """
+    return deals.select("data_source", group_key(product_type("title")).alias("type"),
+                        discount_pct(price_amount("deal_price"), price_amount("list_price"))
+                        .alias("pct"))
 
 
 def discount_pct_by_type(deals: DataFrame) -> DataFrame:
     """Mean percentage discount per (data_source, type)."""
     return (discount_rows(deals).groupBy("data_source", "type")
-            .agg(F.count(F.lit(1)).alias("deals"), F.avg("pct").alias("mean_discount_pct")))
+            .agg(F.count("pct").alias("deals"), F.avg("pct").alias("mean_discount_pct"))
+            .where(F.col("deals") > 0))
 
 
 def top_discounts_per_source(deals: DataFrame, k: int = 10, buckets: int | None = None) -> DataFrame:

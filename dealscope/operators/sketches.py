@@ -30,7 +30,8 @@ def approx_discount_quantiles(deals: DataFrame) -> DataFrame:
     """Approximate median and 90th percentile of the percentage discount per type."""
     q = F.percentile_approx("pct", [0.5, 0.9], PERCENTILE_ACCURACY)
     return (discount_rows(deals).groupBy("type")
-            .agg(F.count(F.lit(1)).alias("deals"), q.alias("q"))
+            .agg(F.count("pct").alias("deals"), q.alias("q"))
+            .where(F.col("deals") > 0)
             .select("type", "deals", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 

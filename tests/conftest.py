@@ -37,6 +37,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", checkpoints)
                .config("spark.driver.memory", "4g")
                .getOrCreate())

@@ -78,7 +78,7 @@ def test_approx_distinct_within_bounds(spark):
 def test_approx_quantiles_rank_error(spark):
     deals = read_deals(spark, data_dir("sf0.01"))
     pcts = {}
-    for r in discount_rows(deals).select("type", "pct").collect():
+    for r in discount_rows(deals).where("pct IS NOT NULL").select("type", "pct").collect():
         pcts.setdefault(r.type, []).append(r.pct)
     for r in sk.approx_discount_quantiles(deals).collect():
         values = sorted(pcts[r.type])
