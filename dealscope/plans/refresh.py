@@ -132,6 +132,19 @@ def refresh_reports(deals: DataFrame, root: str) -> DataFrame:
     return write_table(count_dash, f"{root}/dashboard/count_by_filter")
 
 
+def publish_dashboards(deals: DataFrame, root: str, fmt: str = "parquet") -> None:
+    """Write the three dashboard tables for a BI tool under the dashboard's
+    own column names (``rating-count``, ``datasource``, ``pricediffavg``)."""
+    options = {"header": "true"} if fmt == "csv" else {}
+    tables_ = {
+        "count_by_filter": reports.count_by_filter(deals),
+        "rating_by_filter": reports.rating_by_filter(deals, count_column="rating-count"),
+        "pricediffavg": reports.price_diff_by_source(deals),
+    }
+    for name, df in tables_.items():
+        df.write.mode("overwrite").format(fmt).options(**options).save(f"{root}/{name}")
+
+
 def refresh_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All shipped outputs from the deal snapshots table."""
     return refresh_reports(agg.read_deals(spark, data_dir), new_run_dir(spark, "reports"))

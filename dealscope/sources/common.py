@@ -37,3 +37,10 @@ def whole_number(text: Column | str) -> Column:
 def finite_double(value: Column) -> Column:
     """Null instead of NaN or infinity."""
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+
+
+def coerce_numeric(text: Column | str) -> Column:
+    """Number text as double with empty or missing text as 0; other text that
+    is not a number gives null, so callers can tell garbage from zero."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.isNull() | (text == ""), F.lit(0.0)).otherwise(text.try_cast("double"))
