@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealscope.session import shared_dir
 from dealscope.sources.common import iso_timestamp, whole_number
 
 DEALS_CSV_COLUMNS = ("data_source", "title", "type", "brand", "deal_price", "list_price",
@@ -31,40 +32,41 @@ def _quote_count(line: Column) -> Column:
 
 def assemble_records(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
     """Physical lines (file_name, line_no, line) to records
-    (file_name, first_line_no, record), joining quoted line breaks with '\\n'."""
+    (file_name, first_line_no, record), joining quoted line breaks with '\n'.
+
+    Pass one shuffles lines by (file, chunk) and, inside each chunk, records
+    the quote parity before every line and the last line that would start a
+    record for either parity the chunk might open with.  The per-chunk
+    summary (one row per chunk) is prefix-scanned per file and checkpointed.
+    Pass two reuses the same partitioning to mark record starts and give
+    every line the start of its record; a final exchange groups the lines of
+    each record.
+    """
     chunk = F.floor(F.col("line_no") / chunk_lines)
-    base = lines.select("file_name", "line_no", "line", chunk.alias("chunk"),
-                        (_quote_count(F.col("line")) % 2).alias("odd"))
-    per_chunk = base.groupBy("file_name", "chunk").agg(
-        (F.sum("odd") % 2).alias("chunk_parity"))
-    by_file = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(
-        Window.unboundedPreceding, -1)
-    chunk_start = per_chunk.select(
-        "file_name", "chunk",
-        (F.coalesce(F.sum("chunk_parity").over(by_file), F.lit(0)) % 2).alias("parity_in"))
-    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, -1)
-    marked = (base.join(chunk_start, ["file_name", "chunk"])
-              .withColumn("inside", ((F.col("parity_in")
-                                      + F.coalesce(F.sum("odd").over(in_chunk), F.lit(0))) % 2) == 1))
-    # Each line belongs to the latest record start at or before it.  Inside a
-    # chunk that is a running max; a chunk that opens inside a record takes
-    # the last start of the chunks before it.
-    upto_here = Window.partitionBy("file_name", "chunk").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, 0)
-    marked = marked.withColumn("start_in_chunk",
-                               F.max(F.when(~F.col("inside"), F.col("line_no"))).over(upto_here))
-    last_start = marked.groupBy("file_name", "chunk").agg(
-        F.max(F.when(~F.col("inside"), F.col("line_no"))).alias("last_start"))
-    carried = last_start.select(
-        "file_name", (F.col("chunk") + 1).alias("chunk"), "last_start")
-    carried = carried.select(
-        "file_name", "chunk",
-        F.max("last_start").over(Window.partitionBy("file_name").orderBy("chunk").rowsBetween(
-            Window.unboundedPreceding, 0)).alias("carry_start"))
-    resolved = (marked.join(carried, ["file_name", "chunk"], "left")
-                .select("file_name", "line_no", "line",
-                        F.coalesce("start_in_chunk", "carry_start").alias("first_line_no")))
+    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    pass_one = (lines.select("file_name", "line_no", "line", chunk.alias("chunk"),
+                             (_quote_count(F.col("line")) % 2).alias("odd"))
+                .repartition("file_name", "chunk")
+                .withColumn("parity_before", F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2))
+    summary = pass_one.groupBy("file_name", "chunk").agg(
+        (F.sum("odd") % 2).alias("parity"),
+        F.max(F.when(F.col("parity_before") == 0, F.col("line_no"))).alias("last_if_even"),
+        F.max(F.when(F.col("parity_before") == 1, F.col("line_no"))).alias("last_if_odd"))
+    by_file = Window.partitionBy("file_name").orderBy("chunk")
+    earlier = by_file.rowsBetween(Window.unboundedPreceding, -1)
+    scanned = summary.withColumn(
+        "parity_in", F.coalesce(F.sum("parity").over(earlier), F.lit(0)) % 2).withColumn(
+        "last_start", F.when(F.col("parity_in") == 0, F.col("last_if_even"))
+        .otherwise(F.col("last_if_odd")))
+    shared_dir(lines.sparkSession)
+    chunks = scanned.select("file_name", "chunk", "parity_in",
+                            F.max("last_start").over(earlier).alias("carry_start")).checkpoint()
+    upto_here = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    starts = F.when((F.col("parity_in") + F.col("parity_before")) % 2 == 0, F.col("line_no"))
+    resolved = (pass_one.join(chunks, ["file_name", "chunk"])
+                .withColumn("first_line_no",
+                            F.coalesce(F.max(starts).over(upto_here), F.col("carry_start"))))
     return (resolved.groupBy("file_name", "first_line_no")
             .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
             .select("file_name", F.col("first_line_no").cast("int").alias("first_line_no"),
