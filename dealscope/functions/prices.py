@@ -26,8 +26,15 @@ def _plain_number(text: Column) -> Column:
     return F.when(trimmed.rlike(PLAIN_DECIMAL), trimmed.try_cast(_WORK_TYPE))
 
 
-def price_amount(text: Column | str) -> Column:
-    """Amount of a price text as decimal(18,3), rounded half up; null when malformed."""
+def price_amount(text: Column | str, on_error: str = "null") -> Column:
+    """Amount of a price text as decimal(18,3), rounded half up.
+
+    Malformed text gives null (``on_error="null"``), or stops the job with
+    the offending text (``on_error="fail"``) for pipelines that must not
+    silently leave rows out.
+    """
+    if on_error not in ("null", "fail"):
+        raise ValueError("on_error must be 'null' or 'fail'")
     text = F.col(text) if isinstance(text, str) else text
     stripped = F.translate(text, ",$", "")
     parts = F.split(stripped, " - ")
@@ -37,7 +44,11 @@ def price_amount(text: Column | str) -> Column:
     single = F.when(stripped.isNull() | (stripped == ""), F.lit(0)).otherwise(
         _plain_number(stripped))
     value = F.when(stripped.contains("-"), midpoint).otherwise(single)
-    return F.round(value, 3).try_cast(AMOUNT_TYPE)
+    amount = F.round(value, 3).try_cast(AMOUNT_TYPE)
+    if on_error == "fail":
+        amount = F.when(amount.isNull(), F.raise_error(
+            F.concat(F.lit("malformed price: "), text))).otherwise(amount)
+    return amount
 
 
 def price_is_present(text: Column | str) -> Column:
