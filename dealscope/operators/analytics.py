@@ -62,6 +62,20 @@ def discount_pct_by_type(deals: DataFrame) -> DataFrame:
             .where(F.col("deals") > 0))
 
 
+def weekly_discount_trend(deals: DataFrame) -> DataFrame:
+    """Mean percentage discount per snapshot week (weeks start on Monday),
+    data source and product type, over rows with valid amounts and a
+    positive list amount: how deep the discounts run over time."""
+    week = F.date_trunc("week", F.col("snapshot_date")).cast("date")
+    rows = deals.select(week.alias("week"), "data_source",
+                        group_key(product_type("title")).alias("type"),
+                        discount_pct(price_amount("deal_price"), price_amount("list_price"))
+                        .alias("pct"))
+    return (rows.groupBy("week", "data_source", "type")
+            .agg(F.count("pct").alias("deals"), F.avg("pct").alias("mean_discount_pct"))
+            .where(F.col("deals") > 0))
+
+
 def top_discounts_per_source(deals: DataFrame, k: int = 10, buckets: int | None = None) -> DataFrame:
     """The k largest price differences per source after collapsing identical
     rows; ties share a rank, so a source may return more than k rows.
@@ -275,6 +289,7 @@ expiring_api_deals_job = _job(expiring_api_deals)
 highlight_counts_job = _job(highlight_counts)
 keyword_hit_counts_job = _job(keyword_hit_counts)
 unclassified_titles_job = _job(unclassified_titles)
+weekly_discount_trend_job = _job(weekly_discount_trend)
 
 
 # Reference SQL (DuckDB) ---------------------------------------------------------------
@@ -288,6 +303,12 @@ DISCOUNT_PCT_BY_TYPE_SQL = (
     f"SELECT data_source, {_TYPE} AS type, 100.0 * CAST(l - d AS DOUBLE) / CAST(l AS DOUBLE) AS pct "
     f"FROM (SELECT *, {_DEAL} AS d, {_LIST} AS l FROM deal_snapshots) "
     f"WHERE d IS NOT NULL AND l > 0) GROUP BY 1, 2")
+WEEKLY_DISCOUNT_TREND_SQL = (
+    f"SELECT week, data_source, type, count(*) AS deals, avg(pct) AS mean_discount_pct FROM ("
+    f"SELECT CAST(date_trunc('week', snapshot_date) AS DATE) AS week, data_source, {_TYPE} AS type, "
+    f"100.0 * CAST(l - d AS DOUBLE) / CAST(l AS DOUBLE) AS pct "
+    f"FROM (SELECT *, {_DEAL} AS d, {_LIST} AS l FROM deal_snapshots) "
+    f"WHERE d IS NOT NULL AND l > 0) GROUP BY 1, 2, 3")
 TOP_DISCOUNTS_PER_SOURCE_SQL = (
     f"SELECT data_source, CAST(rank AS INTEGER) AS rank, snapshot_date, title, brand, deal_price, "
     f"list_price, price_diff FROM (SELECT *, rank() OVER (PARTITION BY data_source ORDER BY "

@@ -21,6 +21,7 @@ CASES = [
     (an.expiring_api_deals_job, an.EXPIRING_API_DEALS_SQL),
     (an.keyword_hit_counts_job, an.KEYWORD_HIT_COUNTS_SQL),
     (an.unclassified_titles_job, an.UNCLASSIFIED_TITLES_SQL),
+    (an.weekly_discount_trend_job, an.WEEKLY_DISCOUNT_TREND_SQL),
 ]
 
 

@@ -178,3 +178,28 @@ def test_read_deals_csv_types(spark):
     assert [f.dataType.simpleString() for f in df.schema.fields][-6:] == [
         "boolean", "double", "bigint", "timestamp", "timestamp", "string"]
     assert df.where(F.col("data_source") == "data_source").count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_cards_match_regex_split(spark, folder):
+    """Brute force: split pages at the card markup and read fields with patterns."""
+    import html as html_lib
+    import re
+
+    def text(s):
+        return html_lib.unescape(re.sub(r"<[^>]*>", "", s))
+    pages = tables(spark, data_dir(folder), "listing_pages")
+    want = {}
+    for p in pages.collect():
+        for i, c in enumerate(p.html.split('<div class="product-card tile">')[1:], 1):
+            want[(p.page_id, i)] = (
+                [text(x) for x in re.findall(r'<span class="deal-badge small">(.*?)</span>', c, re.S)],
+                [html_lib.unescape(x) for x in re.findall(r'<a [^>]*aria-label="([^"]*)"', c)],
+                [text(x) for x in re.findall(r'<div class="brand-wrap row">(.*?)</div>', c, re.S)],
+                [text(x) for x in re.findall(r'<div class="[^"]*\bprice-sale\b[^"]*">(.*?)</div>',
+                                             c, re.S)],
+                [text(x) for x in re.findall(r'<div class="price-reg small">(.*?)</div>', c, re.S)],
+                [text(x) for x in re.findall(r"<li>(.*?)</li>", c, re.S)])
+    got = {(r.page_id, r.card_pos): (r.badges, r.labels, r.brands, r.prices, r.regulars, r.bullets)
+           for r in listings.extract_product_cards(pages).collect()}
+    assert got == want
