@@ -203,3 +203,23 @@ def test_cards_match_regex_split(spark, folder):
     got = {(r.page_id, r.card_pos): (r.badges, r.labels, r.brands, r.prices, r.regulars, r.bullets)
            for r in listings.extract_product_cards(pages).collect()}
     assert got == want
+
+
+def test_deals_table_is_both_sources_appended(spark, tmp_path):
+    folder = data_dir("odd")
+    deals = dt.build_deals_table(spark, folder, str(tmp_path / "build"))
+    responses, pages = tables(spark, folder, "api_responses", "listing_pages")
+    api_rows = api.ingest_api_deals(responses)
+    web_rows = listings.extract_sale_listings(pages)
+    counts = {r.data_source: r["count"] for r in deals.groupBy("data_source").count().collect()}
+    assert counts.get("api_feed", 0) == api_rows.where(F.col("title").isNotNull()).count()
+    assert counts.get("web_listing", 0) == web_rows.where(F.col("name").isNotNull()).count()
+    quarantine = spark.read.parquet(str(tmp_path / "build" / "quarantine"))
+    reasons = {r.reason: r["count"] for r in quarantine.groupBy("reason").count().collect()}
+    assert reasons.get("invalid_json", 0) == api.invalid_bodies(responses).count()
+    assert reasons.get("missing_title", 0) == (
+        api_rows.where(F.col("title").isNull()).count()
+        + web_rows.where(F.col("name").isNull()).count())
+    web = deals.where(F.col("data_source") == "web_listing").select("description").first()
+    assert web is None or web.description.startswith("[")
+    assert deals.columns[:5] == ["data_source", "source_id", "item_pos", "title", "type"]
