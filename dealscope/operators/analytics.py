@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions import (group_key, keyword_table, price_amount, price_is_present,
-                                 product_type, rating_bin)
+                                 product_type)
 from dealscope.functions.classify import duckdb_product_type
 from dealscope.functions.prices import duckdb_amount
 from dealscope.operators.aggregates import read_deals

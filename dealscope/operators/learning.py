@@ -19,7 +19,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dealscope.operators.aggregates import read_deals
 from dealscope.session import new_run_dir, tables
 
 LABELS = ("TV", "Accessory", "Mixed", "Other")

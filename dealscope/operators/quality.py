@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.functions import group_key, price_amount, product_type
+from dealscope.functions import price_amount, product_type
 from dealscope.functions.classify import duckdb_product_type
 from dealscope.functions.prices import duckdb_amount
 from dealscope.functions.text import fold_text

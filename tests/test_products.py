@@ -3,7 +3,6 @@ cross-source matching and the CSV export round trip."""
 
 import random
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
