@@ -43,6 +43,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
+def _differ(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two distinct edge sets differ, in one job: an edge seen in
+    only one of them has a side-sum other than 3."""
+    tagged = a.select("u", "v", F.lit(1).alias("side")).unionByName(
+        b.select("u", "v", F.lit(2).alias("side")))
+    return tagged.groupBy("u", "v").agg(F.sum("side").alias("s")).where(
+        F.col("s") != 3).limit(1).count() > 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component) for every node of an undirected edge list (u, v);
     the component label is the smallest node of the component."""
@@ -51,11 +60,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = (nxt.exceptAll(current).limit(1).count()
-                   + current.exceptAll(nxt).limit(1).count())
-        current = nxt
-        if changed == 0:
+        if not _differ(current, nxt):
+            current = nxt
             break
+        current = nxt
     else:
         raise RuntimeError("connected components did not converge")
     nodes = _both_ways(edges).select(F.col("u").alias("node")).distinct()
