@@ -39,6 +39,7 @@ def test_top_discounts_independent_of_buckets(spark):
 
 
 def test_top_k_keeps_ties(spark):
+    # Made-up deals: twelve tied price differences and one larger.
     rows = [("s", f"t{i}", "$1.00", "$3.00") for i in range(12)] + [("s", "big", "$1", "$9")]
     df = spark.createDataFrame(rows, "data_source string, title string, deal_price string, "
                                "list_price string")
@@ -50,6 +51,7 @@ def test_top_k_keeps_ties(spark):
 
 
 def test_highlight_list_parsing(spark):
+    # Made-up highlight texts, including malformed lists.
     texts = [("['4K UHD', 'HDR10', '4K UHD']",), ('["Kid\'s", \'x\']',), ("[]",), ("not a list",),
              (None,), ("['unclosed]",)]
     df = spark.createDataFrame(texts, "description string").withColumn(
@@ -59,6 +61,7 @@ def test_highlight_list_parsing(spark):
 
 
 def test_active_days_end_exclusive(spark):
+    # Made-up repeated deal ending exactly at midnight.
     ts = dt.datetime
     rows = [("api_feed", "a", "b", ts(2026, 1, 1, 22), ts(2026, 1, 3, 0)),
             ("api_feed", "a", "b", ts(2026, 1, 1, 22), ts(2026, 1, 3, 0))]

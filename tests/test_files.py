@@ -57,6 +57,7 @@ def test_read_source_csv_by_name(spark, tmp_path):
 
 
 def test_coerce_numeric(spark):
+    # Made-up number texts.
     df = spark.createDataFrame([("",), (None,), ("4.5",), ("abc",)], "t string")
     assert [r[0] for r in df.select(coerce_numeric("t")).collect()] == [0.0, 0.0, 4.5, None]
 

@@ -54,6 +54,7 @@ def test_brand_components_brute_force(spark):
 
 
 def test_title_clusters(spark):
+    # Made-up title variants.
     titles = [("Halvora Wireless Headphones",), ("Halvora Wireless Headphones ™",),
               ("  halvora  wireless headphones ",), ('Acme 55" TV M1',), ("Acme 55-Inch TV M1",),
               ('Acme 55" TV M2',)]

@@ -20,6 +20,7 @@ def test_classifier(spark, tmp_path):
     report = spark.read.json(f"{out}/report").first()
     assert report.holdout_accuracy >= 0.85
     model = PipelineModel.load(f"{out}/model")
+    # Made-up title in three letter cases.
     cases = spark.createDataFrame([("Acme 55\" Smart TV",), ("ACME 55\" SMART TV",),
                                    ("acme 55\" smart tv",)], "title string")
     assert learning.predict(model, cases).select("predicted").distinct().count() == 1

@@ -39,6 +39,7 @@ def test_refresh_rerun_gives_identical_outputs(spark, tmp_path):
 
 
 def test_result_line_format(spark):
+    # Made-up histogram rows, including an empty name and a name with a colon.
     df = spark.createDataFrame([("", 4.0, 3), ("A:B", 4.5, 12), ("x", 0.0, 1)],
                                "name string, rating double, count bigint")
     lines = sorted(r.line for r in refresh.rating_text_lines(df).collect())

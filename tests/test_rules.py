@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dealscope.functions import price_amount, product_type, rating_bin
 from dealscope.operators import aggregates as agg
 
+# Made-up price texts and their amounts.
 PRICES = [
     ("$1,299.99", Decimal("1299.990")), ("$10.00 - $20.01", Decimal("15.005")),
     ("$1 - $3 - $100", Decimal("2.000")), ("", Decimal("0.000")), (None, Decimal("0.000")),
@@ -34,6 +35,7 @@ def test_rating_bin(spark, rating, expected):
     assert df.select(rating_bin("r")).first()[0] == expected
 
 
+# Made-up titles and their product types.
 TITLES = [
     ('Acme 55" Smart TV', "TV"), ("Fire TV Stick", "Accessory"), ("Fire TV Cube", "Accessory"),
     ("Wall Mount for TVs", "TV"), ("OLED TV Stand", "TV"), ("Rolling TV Stand", "Accessory"), ("Screen Cleaner Kit", "Accessory"),

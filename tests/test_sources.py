@@ -45,6 +45,7 @@ def test_ingest_edge_cases(spark):
     assert [r.response_id for r in api.invalid_bodies(responses).collect()] == [2]
 
 
+# Card markup made up for the test, shaped like the stored listing pages.
 CARD = """<div class="product-card tile">
   <a href="/p/1"><img src="1.png"></a>
   <a href="/p/1" aria-label="Acme 55&quot; Smart TV">View</a>
