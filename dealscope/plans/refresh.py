@@ -95,10 +95,8 @@ def _pick(shipped: DataFrame, key: str) -> DataFrame:
     return shipped.where(F.col("gid") == _GID[key])
 
 
-def refresh_reports(deals: DataFrame, root: str) -> DataFrame:
-    """Recompute and replace the six result folders and three dashboard tables
-    under ``root``; return the count dashboard rows."""
-    shipped = stage(shipped_aggregates(deals), f"{root}/_aggregates")
+def _split_shipped(shipped: DataFrame):
+    """Counts, histograms and means, each picked out of the grouping-sets result."""
     counts = {dim: _pick(shipped, dim).select(F.col(dim).alias("name"), "count")
               for dim in ("source", "type", "brand")}
     hists = {dim: _pick(shipped, f"{dim}_rating").select(F.col(dim).alias("name"), "rating",
@@ -107,6 +105,35 @@ def refresh_reports(deals: DataFrame, root: str) -> DataFrame:
     means = _pick(shipped, "source").where(F.col("diff_n") > 0).select(
         F.col("source").alias("data_source"),
         (F.col("diff_sum").cast("double") / F.col("diff_n")).alias("avg_price_diff"))
+    return counts, hists, means
+
+
+def write_dashboards(shipped: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Write the three dashboard tables from the staged grouping-sets result."""
+    counts, hists, means = _split_shipped(shipped)
+    rating_dash = None
+    for dim in ("type", "brand"):
+        part = hists[dim].select(F.lit(dim).alias("filter_type"), "name", "rating",
+                                 F.col("count").alias("rating_count"))
+        rating_dash = part if rating_dash is None else rating_dash.unionByName(part)
+    count_dash = None
+    for dim in ("source", "type", "brand"):
+        part = counts[dim].select(F.lit(dim).alias("filter_type"), "name", "count")
+        count_dash = part if count_dash is None else count_dash.unionByName(part)
+    price_dash = means.select(F.col("data_source").alias("datasource"),
+                              F.col("avg_price_diff").alias("pricediffavg"))
+    return {
+        "rating_by_filter": write_table(rating_dash, f"{root}/dashboard/rating_by_filter"),
+        "pricediffavg": write_table(price_dash, f"{root}/dashboard/pricediffavg"),
+        "count_by_filter": write_table(count_dash, f"{root}/dashboard/count_by_filter"),
+    }
+
+
+def refresh_reports(deals: DataFrame, root: str) -> DataFrame:
+    """Recompute and replace the six result folders and three dashboard tables
+    under ``root``; return the count dashboard rows."""
+    shipped = stage(shipped_aggregates(deals), f"{root}/_aggregates")
+    counts, hists, means = _split_shipped(shipped)
     outputs = {
         "output-count-source": count_text_lines(counts["source"]),
         "output-count-type": count_text_lines(counts["type"]),
@@ -117,19 +144,7 @@ def refresh_reports(deals: DataFrame, root: str) -> DataFrame:
     }
     for folder, lines in outputs.items():
         write_sorted_text(lines, f"{root}/{folder}")
-    rating_dash = hists["type"].select(F.lit("type").alias("filter_type"), "name", "rating",
-                                       F.col("count").alias("rating_count")).unionByName(
-        hists["brand"].select(F.lit("brand").alias("filter_type"), "name", "rating",
-                              F.col("count").alias("rating_count")))
-    write_table(rating_dash, f"{root}/dashboard/rating_by_filter")
-    write_table(means.select(F.col("data_source").alias("datasource"),
-                             F.col("avg_price_diff").alias("pricediffavg")),
-                f"{root}/dashboard/pricediffavg")
-    count_dash = None
-    for dim in ("source", "type", "brand"):
-        part = counts[dim].select(F.lit(dim).alias("filter_type"), "name", "count")
-        count_dash = part if count_dash is None else count_dash.unionByName(part)
-    return write_table(count_dash, f"{root}/dashboard/count_by_filter")
+    return write_dashboards(shipped, root)["count_by_filter"]
 
 
 def publish_dashboards(deals: DataFrame, root: str, fmt: str = "parquet") -> None:
@@ -152,12 +167,12 @@ def refresh_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_dashboard_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw responses and pages to the deals table, its quarantine and the
-    three dashboard tables; returns the rating dashboard."""
+    three dashboard tables (one aggregation pass over the built deals);
+    returns the rating dashboard."""
     root = new_run_dir(spark, "dashboard-from-raw")
     deals = dt.build_deals_table(spark, data_dir, f"{root}/deals-table")
-    write_table(reports.count_by_filter(deals), f"{root}/dashboard/count_by_filter")
-    write_table(reports.price_diff_by_source(deals), f"{root}/dashboard/pricediffavg")
-    return write_table(reports.rating_by_filter(deals), f"{root}/dashboard/rating_by_filter")
+    shipped = stage(shipped_aggregates(deals), f"{root}/_aggregates")
+    return write_dashboards(shipped, root)["rating_by_filter"]
 
 
 def write_kv_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -224,3 +224,11 @@ def test_deals_table_is_both_sources_appended(spark, tmp_path):
     web = deals.where(F.col("data_source") == "web_listing").select("description").first()
     assert web is None or web.description.startswith("[")
     assert deals.columns[:5] == ["data_source", "source_id", "item_pos", "title", "type"]
+
+
+def test_dashboard_from_raw_equals_rating_dashboard_of_built_deals(spark, tmp_path):
+    from dealscope.operators import reports
+    folder = data_dir("odd")
+    deals = dt.build_deals_table(spark, folder, str(tmp_path / "build"))
+    got = refresh.refresh_dashboard_from_raw(spark, folder)
+    assert rows_of(got) == rows_of(reports.rating_by_filter(deals))
