@@ -63,6 +63,12 @@ def with_price_amounts(deals: DataFrame) -> DataFrame:
                         & F.col("list_amount").isNotNull()))
 
 
+def with_price_diff(deals: DataFrame) -> DataFrame:
+    """Add ``price_diff`` = list amount minus deal amount (null when either
+    price is malformed), with the two amounts and ``price_ok``."""
+    return with_price_amounts(deals)
+
+
 def avg_price_diff(deals: DataFrame, missing: str = "zero") -> DataFrame:
     """Mean of list minus deal amount per data source.
 

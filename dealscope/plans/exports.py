@@ -34,12 +34,21 @@ def field_text(value: Column, data_type: T.DataType) -> Column:
     return value.cast("string")
 
 
+def write_table_csv(df: DataFrame, path: str) -> None:
+    """Write any flat table as header-led CSV files, replacing earlier output;
+    nested columns are written as JSON text."""
+    def as_text(f):
+        if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            return F.to_json(F.col(f.name)).alias(f.name)
+        return field_text(F.col(f.name), f.dataType).alias(f.name)
+    df.select(*[as_text(f) for f in df.schema.fields]).write.mode("overwrite") \
+        .options(**CSV_OPTIONS).csv(path)
+
+
 def export_deals_csv(deals: DataFrame, path: str) -> DataFrame:
     """Write the deals as CSV files with a header, replacing earlier output,
     and return the written physical lines."""
-    text = deals.select(*[field_text(F.col(f.name), f.dataType).alias(f.name)
-                          for f in deals.schema.fields])
-    text.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    write_table_csv(deals, path)
     return deals.sparkSession.read.text(path).withColumnRenamed("value", "line")
 
 

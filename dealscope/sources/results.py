@@ -39,6 +39,14 @@ def _count_value(text: Column) -> Column:
     return F.when(F.abs(number) < 9.2e18, number.cast("bigint"))
 
 
+def read_kv_results(lines: DataFrame) -> DataFrame:
+    """'name<TAB>value' lines to (name, value): the name exactly, the value
+    trimmed and read as a double; lines without a tab are left out."""
+    has_tab, key, value = _first_tab_split(F.col("line"))
+    return lines.where(has_tab).select(key.alias("name"),
+                                       F.trim(value).try_cast("double").alias("value"))
+
+
 def read_count_results(lines: DataFrame, prefix: str = "output-count") -> DataFrame:
     """Count result lines to (line_id, run_id, filter_type, name, count);
     the count is read as a number and truncated.  Lines without a tab are

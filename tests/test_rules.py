@@ -98,3 +98,11 @@ def test_malformed_prices_are_excluded_not_zeroed(spark):
                                "data_source string, deal_price string, list_price string")
     assert agg.avg_price_diff(df).collect() == [("a", 10.0)]
     assert df.select(F.lit(1)).count() == 2
+
+
+def test_keys_are_exact_and_missing_is_empty(spark):
+    # Made-up brand spellings.
+    df = spark.createDataFrame([(None,), ("",), ("Acme",), ("acme",), ("Acme ",), ("Acme",)],
+                               "brand string")
+    assert sorted(agg.count_by(df, "brand").collect()) == [
+        ("", 2), ("Acme", 2), ("Acme ", 1), ("acme", 1)]
