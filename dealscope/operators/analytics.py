@@ -271,7 +271,7 @@ def unclassified_titles(deals: DataFrame, k: int = 100) -> DataFrame:
 def _job(op):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
         return op(read_deals(spark, data_dir))
-    run.__name__ = op.__name__
+    run.__name__ = run.__qualname__ = f"{op.__name__}_job"
     run.__doc__ = op.__doc__
     return run
 
