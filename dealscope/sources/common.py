@@ -12,10 +12,19 @@ NULL_TOKENS = ("nan", "NaN", "N/A", "NA", "null", "None")
 ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"
 
 
+# A trailing zone designator: Z, or an offset such as +02:00 or -0500.
+ZONE_SUFFIX = r"(Z|[+-]\d{2}:?\d{2})$"
+
+
 def iso_timestamp(text: Column | str) -> Column:
-    """ISO 8601 date-time text with a time of day as a timestamp, else null."""
+    """ISO 8601 date-time text with a time of day as a timestamp, else null.
+
+    Text without a zone designator is read as UTC, whatever the session
+    time zone.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(ISO_DATE_TIME), F.try_to_timestamp(text))
+    zoned = F.when(text.rlike(ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(ISO_DATE_TIME), F.try_to_timestamp(zoned))
 
 
 def missing_as_null(text: Column | str, tokens=NULL_TOKENS) -> Column:
