@@ -87,13 +87,12 @@ def top_discounts_per_source(deals: DataFrame, k: int = 10, buckets: int | None
     buckets = buckets or _buckets(deals.sparkSession)
     diff = price_amount("list_price") - price_amount("deal_price")
     bucket = F.pmod(F.xxhash64(*SNAPSHOT_COLUMNS), F.lit(buckets))
-    # One exchange on (source, bucket) serves both the de-duplication (the
-    # bucket is a function of the row) and the per-bucket ranking.
+    # Copies collapse map-side first (a row repeated a third of the time costs
+    # one row per task); only the distinct rows are shuffled to their bucket.
     rows = (deals.select(*SNAPSHOT_COLUMNS, diff.alias("price_diff"))
             .where(F.col("price_diff").isNotNull() & price_is_present("list_price"))
-            .withColumn("_bucket", bucket)
-            .repartition("data_source", "_bucket")
-            .dropDuplicates([*SNAPSHOT_COLUMNS, "_bucket"]))
+            .dropDuplicates(list(SNAPSHOT_COLUMNS))
+            .withColumn("_bucket", bucket))
     in_bucket = Window.partitionBy("data_source", "_bucket").orderBy(F.desc("price_diff"))
     candidates = rows.withColumn("_r", F.rank().over(in_bucket)).where(F.col("_r") <= k)
     in_source = Window.partitionBy("data_source").orderBy(F.desc("price_diff"))

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 
 from dealscope.functions import price_amount
 from dealscope.operators import aggregates as agg
-from dealscope.operators import analytics, reports
+from dealscope.operators import analytics, products, reports
 from dealscope.plans import refresh
 from tests.conftest import data_dir
 
@@ -47,9 +47,12 @@ def test_scan_reads_only_needed_columns(deals):
     assert "ReadSchema: struct<data_source:string,brand:string,multi_item_t_f:boolean>" in plan
 
 
-def test_top_discounts_single_row_shuffle(deals):
-    plan = _plan(analytics.top_discounts_per_source(deals))
-    assert _count(plan, "REPARTITION_BY_COL") == 1
+@pytest.mark.parametrize("build", [analytics.top_discounts_per_source,
+                                   products.product_presence])
+def test_copies_collapse_before_the_first_shuffle(deals, build):
+    plan = _plan(build(deals))
+    below_first_shuffle = plan[plan.rfind("Exchange hashpartitioning"):]
+    assert "HashAggregate" in below_first_shuffle and "FileScan" in below_first_shuffle
 
 
 def test_strict_prices_fail(spark):
