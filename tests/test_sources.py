@@ -232,3 +232,23 @@ def test_dashboard_from_raw_equals_rating_dashboard_of_built_deals(spark, tmp_pa
     deals = dt.build_deals_table(spark, folder, str(tmp_path / "build"))
     got = refresh.refresh_dashboard_from_raw(spark, folder)
     assert rows_of(got) == rows_of(reports.rating_by_filter(deals))
+
+
+def test_card_steps_one_by_one(spark):
+    # Made-up card matches, one row per case.
+    rows = [(["Sale"], ["", "Acme TV"], ["AcmeNew"], ["$5"], ["reg $9 reg $8"], ["a", "b"],
+             "Overall rating4.5 out of 5 stars with 12 ratings"),
+            (["Top deal", "Sale"], [], [], [], ["reg "], [], "Overall rating 4.5 out of 5")]
+    cards = spark.createDataFrame(rows, "badges array<string>, labels array<string>, "
+                                  "brands array<string>, prices array<string>, "
+                                  "regulars array<string>, bullets array<string>, card_text string")
+    out = (cards.transform(listings.with_card_name).transform(listings.with_card_brand)
+           .transform(listings.with_card_deal_price).transform(listings.with_card_regular_price)
+           .transform(listings.with_card_highlights).transform(listings.with_card_rating)
+           .collect())
+    a, b = out
+    assert (a.name, a.brand, a.deal_price, a.regular_price) == ("Acme TV", "AcmeNew", "$5", "$9 ")
+    assert (a.product_highlights, a.avg_overall_rating, a.amount_of_ratings) == (["a", "b"], 4.5, 12)
+    assert (b.name, b.brand, b.deal_price, b.regular_price) == (None, None, None, "")
+    assert (b.avg_overall_rating, b.amount_of_ratings) == (None, None)
+    assert listings.filter_sale_cards(cards).count() == 1
