@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.functions import group_key, price_amount, product_type, rating_bin
+from dealscope.functions.ratings import duckdb_rating_bin
 from dealscope.operators import aggregates as agg
 from dealscope.operators import reports
 from dealscope.operators.ordering import with_line_numbers
@@ -248,3 +249,20 @@ def pricediff_dashboard_from_result_files(spark: SparkSession, data_dir: str) ->
 def scan_result_dirs(spark: SparkSession, data_dir: str, prefix: str = "output-") -> DataFrame:
     """Every stored result line under folders starting with ``prefix``."""
     return results.scan_result_dirs(tables(spark, data_dir, "job_outputs"), prefix)
+
+
+# Reference SQL (DuckDB) ---------------------------------------------------------------
+
+_DUCK_BIN = ("CASE WHEN rating = floor(rating) THEN CAST(CAST(rating AS BIGINT) AS VARCHAR) "
+             "ELSE printf('%.1f', rating) END")
+
+WRITE_KV_RESULTS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY name) AS INTEGER) AS line_no, "
+    "name || chr(9) || printf('%.1f', CAST(n AS DOUBLE)) AS line FROM ("
+    "SELECT coalesce(brand, '') AS name, count(*) AS n FROM deal_snapshots GROUP BY 1)")
+WRITE_RATING_RESULTS_SQL = (
+    f"SELECT CAST(row_number() OVER (ORDER BY k) AS INTEGER) AS line_no, "
+    f"k || chr(9) || printf('%.1f', CAST(n AS DOUBLE)) AS line FROM ("
+    f"SELECT name || ':' || {_DUCK_BIN} AS k, n FROM ("
+    f"SELECT coalesce(brand, '') AS name, {duckdb_rating_bin('avg_rating')} AS rating, "
+    f"count(*) AS n FROM deal_snapshots GROUP BY 1, 2))")

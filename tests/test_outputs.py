@@ -3,12 +3,14 @@ reruns of the refresh job, and the text format of result lines."""
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from dealscope.operators import aggregates as agg
 from dealscope.operators.ordering import with_line_numbers
 from dealscope.plans import refresh
-from tests.conftest import data_dir
+from tests.conftest import assert_matches_sql, data_dir
 
 
 def test_line_numbers_follow_byte_order(spark, tmp_path):
@@ -44,3 +46,12 @@ def test_result_line_format(spark):
                                "name string, rating double, count bigint")
     lines = sorted(r.line for r in refresh.rating_text_lines(df).collect())
     assert lines == [":4\t3.0", "A:B:4.5\t12.0", "x:0\t1.0"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", [
+    (refresh.write_kv_results, refresh.WRITE_KV_RESULTS_SQL),
+    (refresh.write_rating_results, refresh.WRITE_RATING_RESULTS_SQL),
+])
+def test_result_lines_match_sql(spark, folder, job, sql):
+    assert_matches_sql(job(spark, data_dir(folder)), sql, data_dir(folder))
