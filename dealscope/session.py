@@ -12,8 +12,9 @@ def build_session(master: str | None = None, app_name: str = "dealscope",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Return a session with the settings these jobs assume.
 
-    Times are UTC, adaptive execution re-plans joins and coalesces small
-    shuffle partitions, and the web UI stays off.
+    Times are UTC, adaptive execution re-plans joins, coalesces small shuffle
+    partitions and splits skewed join partitions, Arrow batches for the
+    Python steps are capped at 64 MB, and the web UI stays off.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.session.timeZone", "UTC")
@@ -21,7 +22,9 @@ def build_session(master: str | None = None, app_name: str = "dealscope",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false"))
+               .config("spark.ui.showConsoleProgress", "false")
+               # Bound the Arrow batches sent to Python (HTML pages can be large).
+               .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 << 20)))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
