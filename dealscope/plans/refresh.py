@@ -63,6 +63,20 @@ def write_sorted_text(lines: DataFrame, path: str) -> None:
     lines.orderBy("_key").select("line").write.mode("overwrite").text(path)
 
 
+def write_kv_lines(df: DataFrame, keys: list, value, path: str) -> None:
+    """Save any aggregate as key-sorted 'key<TAB>value' text lines.
+
+    ``keys`` are column names or expressions whose text is joined by ':'
+    (a missing part is written as empty text, never dropped); ``value`` is a
+    column name or an expression giving the value text.
+    """
+    parts = [F.coalesce((F.col(k) if isinstance(k, str) else k).cast("string"), F.lit(""))
+             for k in keys]
+    key = F.concat_ws(":", *parts)
+    text = F.col(value).cast("string") if isinstance(value, str) else value
+    write_sorted_text(kv_text(df, key, text), path)
+
+
 def numbered_lines(lines: DataFrame, staging: str) -> DataFrame:
     """(line_no, line) with line_no following the byte order of the key."""
     return with_line_numbers(lines, [F.col("_key")], staging).select("line_no", "line")

@@ -55,3 +55,14 @@ def test_result_line_format(spark):
 ])
 def test_result_lines_match_sql(spark, folder, job, sql):
     assert_matches_sql(job(spark, data_dir(folder)), sql, data_dir(folder))
+
+
+def test_write_kv_lines_generic(spark, tmp_path):
+    # Made-up aggregate rows with a missing key part.
+    df = spark.createDataFrame([("b", None, 2), ("a", "x", 1), ("A", "y", 3)],
+                               "k1 string, k2 string, n bigint")
+    path = str(tmp_path / "kv")
+    refresh.write_kv_lines(df, ["k1", "k2"], refresh.count_text(F.col("n")), path)
+    lines = [r.value for r in spark.read.text(path).collect()]
+    assert sorted(lines, key=lambda s: s.split("\t")[0].encode()) == ["A:y\t3.0", "a:x\t1.0",
+                                                                      "b:\t2.0"]
