@@ -69,17 +69,18 @@ def with_price_diff(deals: DataFrame) -> DataFrame:
     return with_price_amounts(deals)
 
 
-def avg_price_diff(deals: DataFrame, missing: str = "zero") -> DataFrame:
+def avg_price_diff(deals: DataFrame, missing: str = "zero", on_error: str = "null") -> DataFrame:
     """Mean of list minus deal amount per data source.
 
     ``missing="zero"`` counts a missing price as 0 (so a deal without a list
     price adds minus its deal price); ``missing="skip"`` counts only deals that
     carry both prices.  Rows with a malformed price are left out of both sum
-    and count.  The sum is exact decimal, divided once as double.
+    and count, or stop the job with ``on_error="fail"``.  The sum is exact
+    decimal, divided once as double.
     """
     if missing not in ("zero", "skip"):
         raise ValueError("missing must be 'zero' or 'skip'")
-    diff = price_amount("list_price") - price_amount("deal_price")
+    diff = price_amount("list_price", on_error) - price_amount("deal_price", on_error)
     if missing == "skip":
         diff = F.when(price_is_present("deal_price") & price_is_present("list_price"), diff)
     # A malformed price makes diff null; sum and count both skip it, so no

@@ -60,3 +60,6 @@ def test_strict_prices_fail(spark):
     with pytest.raises(PySparkException):
         df.select(price_amount("p", on_error="fail")).collect()
     assert df.select(price_amount("p")).first()[0] is None
+    deals = df.selectExpr("'a' AS data_source", "p AS deal_price", "'$1' AS list_price")
+    with pytest.raises(PySparkException):
+        agg.avg_price_diff(deals, on_error="fail").collect()
