@@ -75,19 +75,22 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 def brand_title_components(deals: DataFrame) -> DataFrame:
     """Brands linked through shared exact titles, grouped transitively.
 
-    The graph is bipartite (brand - title), so a title carried by many brands
-    adds one edge per brand rather than one per pair of brands.
+    Each title first links every brand carrying it to that title's smallest
+    brand, a star of one edge per brand (never one per pair of brands), so
+    the component rounds run on brands alone; a brand on no shared title is
+    its own component.
     """
     pairs = (deals.where(F.col("brand").isNotNull() & (F.col("brand") != ""))
-             .select(F.concat(F.lit("b"), F.col("brand")).alias("u"),
-                     F.concat(F.lit("t"), F.col("title")).alias("v")).distinct())
-    comps = connected_components(pairs)
-    brands = comps.where(F.col("node").startswith("b")).select(
-        F.substring("node", 2, 1 << 30).alias("brand"), "component")
-    summary = brands.groupBy("component").agg(F.min("brand").alias("first_brand"),
-                                              F.count(F.lit(1)).alias("component_size"))
-    return (brands.join(summary, "component")
-            .select("brand", F.col("first_brand").alias("component"), "component_size"))
+             .select("brand", "title").distinct())
+    hub = pairs.groupBy("title").agg(F.min("brand").alias("hub"))
+    stars = (pairs.join(hub, "title").where(F.col("brand") != F.col("hub"))
+             .select(F.col("brand").alias("u"), F.col("hub").alias("v")))
+    linked = connected_components(stars)
+    brands = pairs.select("brand").distinct()
+    comps = (brands.join(linked, brands["brand"] == linked["node"], "left")
+             .select("brand", F.coalesce("component", "brand").alias("component")))
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comps.join(sizes, "component").select("brand", "component", "component_size")
 
 
 def title_key(title) -> F.Column:
