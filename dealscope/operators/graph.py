@@ -107,17 +107,21 @@ def near_duplicate_titles(deals: DataFrame) -> DataFrame:
     """Clusters of titles naming the same product apart from case, spacing,
     trademark signs, punctuation and inch notation.
 
-    One row per distinct title: its cluster key, the number of distinct
-    titles and of deal rows in the cluster, and the title's own rows.  Keys
+    One row per distinct title: its cluster key, the cluster's canonical
+    title (its most frequent spelling; ties go to the smallest in byte order),
+    the number of distinct titles and of deal rows in the cluster, and the
+    title's own rows.  Keys
     come from distinct titles (one Python fold per title) and clusters are a
     plain group-by on the key, so no pairs of titles are ever formed.
     """
     titles = deals.groupBy("title").agg(F.count(F.lit(1)).alias("rows"))
     keyed = titles.withColumn("cluster_key", title_key(F.col("title")))
-    clusters = keyed.groupBy("cluster_key").agg(F.count(F.lit(1)).alias("cluster_titles"),
-                                                F.sum("rows").alias("cluster_rows"))
+    clusters = keyed.groupBy("cluster_key").agg(
+        F.min_by("title", F.struct(-F.col("rows"), F.col("title"))).alias("canonical_title"),
+        F.count(F.lit(1)).alias("cluster_titles"), F.sum("rows").alias("cluster_rows"))
     return (keyed.join(clusters, "cluster_key")
-            .select("title", "cluster_key", "cluster_titles", "cluster_rows", "rows"))
+            .select("title", "cluster_key", "canonical_title", "cluster_titles", "cluster_rows",
+                    "rows"))
 
 
 def brand_title_components_job(spark: SparkSession, data_dir: str) -> DataFrame:

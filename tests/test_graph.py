@@ -57,9 +57,11 @@ def test_title_clusters(spark):
     # Made-up title variants.
     titles = [("Halvora Wireless Headphones",), ("Halvora Wireless Headphones ™",),
               ("  halvora  wireless headphones ",), ('Acme 55" TV M1',), ("Acme 55-Inch TV M1",),
-              ('Acme 55" TV M2',)]
+              ('Acme 55" TV M2',), ("Halvora Wireless Headphones",)]
     df = spark.createDataFrame(titles, "title string")
     got = {r.title: (r.cluster_key, r.cluster_titles) for r in graph.near_duplicate_titles(df).collect()}
     assert got["Halvora Wireless Headphones"] == ("halvora wireless headphones", 3)
     assert got['Acme 55" TV M1'] == ("acme 55 in tv m1", 2)
     assert got['Acme 55" TV M2'][1] == 1
+    canon = {r.title: r.canonical_title for r in graph.near_duplicate_titles(df).collect()}
+    assert canon["  halvora  wireless headphones "] == "Halvora Wireless Headphones"
