@@ -252,3 +252,53 @@ def test_card_steps_one_by_one(spark):
     assert (b.name, b.brand, b.deal_price, b.regular_price) == (None, None, None, "")
     assert (b.avg_overall_rating, b.amount_of_ratings) == (None, None)
     assert listings.filter_sale_cards(cards).count() == 1
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_card_counts_and_unreadable_ratings_brute_force(spark, folder):
+    import re
+    pages = tables(spark, data_dir(folder), "listing_pages")
+    cards = listings.extract_product_cards(pages).collect()
+    per_page = {r.page_id: [0, 0, 0] for r in pages.select("page_id").collect()}
+    unreadable = set()
+    pattern = re.compile(listings.RATING_PATTERN)
+    for c in cards:
+        sale = bool(c.badges) and "Sale" in c.badges[0]
+        incomplete = (not any(x != "" for x in c.labels) or not c.brands or not c.prices
+                      or not c.regulars or "reg " not in c.regulars[0])
+        counts = per_page[c.page_id]
+        counts[0] += 1
+        counts[1] += sale
+        counts[2] += sale and incomplete
+        if sale and "Overall rating" in c.card_text and not pattern.search(c.card_text):
+            unreadable.add((c.page_id, c.card_pos,
+                            c.card_text[c.card_text.index("Overall rating"):]))
+    got = {r.page_id: [r.cards, r.sale_cards, r.incomplete_sale_cards]
+           for r in listings.sale_card_share_by_page(pages).collect()}
+    assert got == per_page
+    got_texts = {tuple(r) for r in listings.unparsed_rating_texts(pages).collect()}
+    assert got_texts == unreadable
+
+
+def test_merge_deal_sources_appends_rows(spark):
+    folder = data_dir("odd")
+    merged = dt.merge_deal_sources(spark, folder)
+    n_extract = tables(spark, folder, "api_extract").count()
+    n_web = listings.extract_sale_listings(tables(spark, folder, "listing_pages")).count()
+    counts = {r.data_source: r["count"] for r in merged.groupBy("data_source").count().collect()}
+    assert counts == {"api_feed": n_extract, "web_listing": n_web}
+    assert merged.where((F.col("data_source") == "api_feed") & (F.col("item_pos") != 0)).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_csv_count_jobs_brute_force(spark, folder):
+    lines = tables(spark, data_dir(folder), "deal_csv_lines")
+    records = [f for _, f in _python_csv_records(lines)
+               if f and f[0] != DEALS_CSV_COLUMNS[0] and len(f) == 12]
+    want = {}
+    for f in records:
+        for label, i in (("source", 0), ("type", 2), ("brand", 3)):
+            want[(label, f[i])] = want.get((label, f[i]), 0) + 1
+    got = {(r.filter_type, r.name): r["count"]
+           for r in refresh.count_by_filter_from_csv(spark, data_dir(folder)).collect()}
+    assert got == want
