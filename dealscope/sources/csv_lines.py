@@ -30,9 +30,16 @@ def _quote_count(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
 
 
-def assemble_records(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
+def assemble_records(lines: DataFrame, chunk_lines: int = 100_000,
+                     max_record_lines: int = 10_000) -> DataFrame:
     """Physical lines (file_name, line_no, line) to records
-    (file_name, first_line_no, record), joining quoted line breaks with '\n'.
+    (file_name, first_line_no, record, n_lines), joining quoted line breaks
+    with '\n'.
+
+    A stray quote would otherwise turn the rest of a file into one record, so
+    a record longer than ``max_record_lines`` lines keeps only its line count
+    (``record`` is null) and is reported by ``bad_field_counts``; its group
+    never holds more than that many lines in memory.
 
     Pass one shuffles lines by (file, chunk) and, inside each chunk, records
     the quote parity before every line and the last line that would start a
@@ -67,10 +74,15 @@ def assemble_records(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
     resolved = (pass_one.join(chunks, ["file_name", "chunk"])
                 .withColumn("first_line_no",
                             F.coalesce(F.max(starts).over(upto_here), F.col("carry_start"))))
-    return (resolved.groupBy("file_name", "first_line_no")
-            .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
-            .select("file_name", F.col("first_line_no").cast("int").alias("first_line_no"),
-                    F.array_join(F.col("parts.line"), "\n").alias("record")))
+    offset = F.col("line_no") - F.col("first_line_no")
+    grouped = resolved.groupBy("file_name", "first_line_no").agg(
+        F.array_sort(F.collect_list(F.when(offset < max_record_lines,
+                                           F.struct("line_no", "line")))).alias("parts"),
+        F.count(F.lit(1)).alias("n_lines"))
+    return grouped.select(
+        "file_name", F.col("first_line_no").cast("int").alias("first_line_no"),
+        F.when(F.col("n_lines") <= max_record_lines, F.array_join(F.col("parts.line"), "\n"))
+        .alias("record"), "n_lines")
 
 
 def split_fields(record: Column) -> Column:
@@ -91,12 +103,13 @@ def _bool_text(text: Column) -> Column:
 
 def parse_records(records: DataFrame, columns=DEALS_CSV_COLUMNS) -> DataFrame:
     """Records to (file_name, first_line_no, fields, n_fields), skipping blank
-    lines and header records (first field exactly 'data_source')."""
+    lines and header records (first field exactly 'data_source').  A record
+    too long to assemble has no fields and ``n_fields`` -1."""
     fields = split_fields(F.col("record"))
-    return (records.where(F.col("record") != "")
+    return (records.where(F.col("record").isNull() | (F.col("record") != ""))
             .select("file_name", "first_line_no", fields.alias("fields"))
             .where(~F.coalesce(F.get("fields", 0) == columns[0], F.lit(False)))
-            .withColumn("n_fields", F.size("fields")))
+            .withColumn("n_fields", F.coalesce(F.size("fields"), F.lit(-1))))
 
 
 def typed_deals(parsed: DataFrame, columns=DEALS_CSV_COLUMNS) -> DataFrame:
@@ -125,4 +138,5 @@ def bad_field_counts(lines_or_parsed: DataFrame, columns=DEALS_CSV_COLUMNS) -> D
         assemble_records(lines_or_parsed))
     return (parsed.where(F.col("n_fields") != len(columns))
             .select("file_name", F.col("first_line_no").alias("line_no"), "n_fields",
-                    F.lit("field_count").alias("reason")))
+                    F.when(F.col("n_fields") < 0, F.lit("record_too_long"))
+                    .otherwise(F.lit("field_count")).alias("reason")))

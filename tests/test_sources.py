@@ -302,3 +302,19 @@ def test_csv_count_jobs_brute_force(spark, folder):
     got = {(r.filter_type, r.name): r["count"]
            for r in refresh.count_by_filter_from_csv(spark, data_dir(folder)).collect()}
     assert got == want
+
+
+def test_stray_quote_record_is_bounded(spark):
+    # Made-up CSV lines: a stray quote opens a field that never closes.
+    header = ",".join(DEALS_CSV_COLUMNS)
+    good = "api_feed,TV,TV,Acme,$1,$2,False,4.0,3.0,,,desc"
+    rows = [("f.csv", 1, header), ("f.csv", 2, good), ("f.csv", 3, 'api_feed,"broken,x')]
+    rows += [("f.csv", 4 + i, good) for i in range(30)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    records = assemble_records(lines, chunk_lines=7, max_record_lines=5)
+    parsed = parse_records(records)
+    from dealscope.sources.csv_lines import bad_field_counts, typed_deals
+    assert typed_deals(parsed).count() == 1
+    bad = bad_field_counts(parsed).collect()
+    assert [(r.line_no, r.reason) for r in bad] == [(3, "record_too_long")]
+    assert records.where("first_line_no = 3").first().n_lines == 31
