@@ -141,6 +141,31 @@ def weighted_rating_by_brand(deals: DataFrame) -> DataFrame:
                     .alias("weighted_rating")))
 
 
+def monthly_rating_by_brand(deals: DataFrame) -> DataFrame:
+    """Per snapshot month and brand: rated rows, plain mean rating and the
+    review-weighted mean, over ratings within 0..5 (how ratings move over time)."""
+    r, n = F.col("avg_rating"), F.col("amount_rating")
+    rated = deals.where(r.isNotNull() & ~F.isnan(r) & (r >= 0) & (r <= 5))
+    reviews = F.sum(F.when(n.isNotNull(), n))
+    return (rated.groupBy(F.trunc("snapshot_date", "month").alias("month"),
+                          group_key("brand").alias("brand"))
+            .agg(F.count(F.lit(1)).alias("rated_deals"), F.avg(r).alias("mean_rating"),
+                 reviews.alias("_reviews"), F.sum(F.when(n.isNotNull(), r * n)).alias("_w"))
+            .select("month", "brand", "rated_deals", "mean_rating",
+                    F.when(F.col("_reviews") > 0, F.col("_w") / F.col("_reviews"))
+                    .alias("weighted_rating")))
+
+
+def price_range_share(deals: DataFrame) -> DataFrame:
+    """Per data source and product type: deals whose deal price is shown as a
+    range (two amounts around ' - '), and their share of the rows."""
+    is_range = F.coalesce(F.translate("deal_price", ",$", "").contains(" - "), F.lit(False))
+    return (deals.groupBy("data_source", group_key(product_type("title")).alias("type"))
+            .agg(F.count(F.lit(1)).alias("deals"),
+                 F.count(F.when(is_range, 1)).alias("range_priced"))
+            .withColumn("share", F.col("range_priced") / F.col("deals")))
+
+
 def multi_item_share_by_brand(deals: DataFrame, source: str = "api_feed") -> DataFrame:
     """Share of multi-item deals per brand among one source's deals."""
     return (deals.where(F.col("data_source") == source)
@@ -289,6 +314,8 @@ highlight_counts_job = _job(highlight_counts)
 keyword_hit_counts_job = _job(keyword_hit_counts)
 unclassified_titles_job = _job(unclassified_titles)
 weekly_discount_trend_job = _job(weekly_discount_trend)
+monthly_rating_by_brand_job = _job(monthly_rating_by_brand)
+price_range_share_job = _job(price_range_share)
 
 
 # Reference SQL (DuckDB) ---------------------------------------------------------------
@@ -302,6 +329,18 @@ DISCOUNT_PCT_BY_TYPE_SQL = (
     f"SELECT data_source, {_TYPE} AS type, 100.0 * CAST(l - d AS DOUBLE) / CAST(l AS DOUBLE) AS pct "
     f"FROM (SELECT *, {_DEAL} AS d, {_LIST} AS l FROM deal_snapshots) "
     f"WHERE d IS NOT NULL AND l > 0) GROUP BY 1, 2")
+MONTHLY_RATING_BY_BRAND_SQL = (
+    "SELECT CAST(date_trunc('month', snapshot_date) AS DATE) AS month, coalesce(brand, '') AS brand, "
+    "count(*) AS rated_deals, avg(avg_rating) AS mean_rating, "
+    "CASE WHEN sum(amount_rating) > 0 THEN sum(avg_rating * amount_rating) "
+    "FILTER (WHERE amount_rating IS NOT NULL) / sum(amount_rating) END AS weighted_rating "
+    "FROM deal_snapshots WHERE avg_rating IS NOT NULL AND NOT isnan(avg_rating) "
+    "AND avg_rating >= 0 AND avg_rating <= 5 GROUP BY 1, 2")
+PRICE_RANGE_SHARE_SQL = (
+    f"SELECT data_source, {_TYPE} AS type, count(*) AS deals, "
+    f"count(*) FILTER (WHERE contains(replace(replace(deal_price, ',', ''), '$', ''), ' - ')) "
+    f"AS range_priced, count(*) FILTER (WHERE contains(replace(replace(deal_price, ',', ''), "
+    f"'$', ''), ' - ')) / count(*) AS share FROM deal_snapshots GROUP BY 1, 2")
 WEEKLY_DISCOUNT_TREND_SQL = (
     f"SELECT week, data_source, type, count(*) AS deals, avg(pct) AS mean_discount_pct FROM ("
     f"SELECT CAST(date_trunc('week', snapshot_date) AS DATE) AS week, data_source, {_TYPE} AS type, "

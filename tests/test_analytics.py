@@ -22,6 +22,8 @@ CASES = [
     (an.keyword_hit_counts_job, an.KEYWORD_HIT_COUNTS_SQL),
     (an.unclassified_titles_job, an.UNCLASSIFIED_TITLES_SQL),
     (an.weekly_discount_trend_job, an.WEEKLY_DISCOUNT_TREND_SQL),
+    (an.monthly_rating_by_brand_job, an.MONTHLY_RATING_BY_BRAND_SQL),
+    (an.price_range_share_job, an.PRICE_RANGE_SHARE_SQL),
 ]
 
 
