@@ -30,7 +30,12 @@ def _fold(values: pd.Series) -> pd.Series:
     return fold_series(values)
 
 
+# Marked non-deterministic only so that the optimizer never copies the Python
+# call into pushed-down filters or both sides of a join: each row is folded once.
+_fold_once = _fold.asNondeterministic()
+
+
 def fold_text(text: Column | str) -> Column:
     """The folded form of a text column (null stays null)."""
     text = F.col(text) if isinstance(text, str) else text
-    return _fold(text)
+    return _fold_once(text)

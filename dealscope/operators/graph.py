@@ -57,7 +57,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     the component label is the smallest node of the component."""
     spark = edges.sparkSession
     shared_dir(spark)
-    current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
+    start = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
+    current = start
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
         if not _differ(current, nxt):
@@ -66,7 +67,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         current = nxt
     else:
         raise RuntimeError("connected components did not converge")
-    nodes = _both_ways(edges).select(F.col("u").alias("node")).distinct()
+    nodes = _both_ways(start).select(F.col("u").alias("node")).distinct()
     labels = _both_ways(current).groupBy("u").agg(F.min("v").alias("m"))
     return (nodes.join(labels, nodes["node"] == labels["u"], "left")
             .select("node", F.least(F.col("node"), F.coalesce("m", "node")).alias("component")))
@@ -80,15 +81,16 @@ def brand_title_components(deals: DataFrame) -> DataFrame:
     the component rounds run on brands alone; a brand on no shared title is
     its own component.
     """
+    shared_dir(deals.sparkSession)
     pairs = (deals.where(F.col("brand").isNotNull() & (F.col("brand") != ""))
-             .select("brand", "title").distinct())
+             .select("brand", "title").distinct().checkpoint())
     hub = pairs.groupBy("title").agg(F.min("brand").alias("hub"))
     stars = (pairs.join(hub, "title").where(F.col("brand") != F.col("hub"))
              .select(F.col("brand").alias("u"), F.col("hub").alias("v")))
     linked = connected_components(stars)
     brands = pairs.select("brand").distinct()
     comps = (brands.join(linked, brands["brand"] == linked["node"], "left")
-             .select("brand", F.coalesce("component", "brand").alias("component")))
+             .select("brand", F.coalesce("component", "brand").alias("component")).checkpoint())
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comps.join(sizes, "component").select("brand", "component", "component_size")
 
@@ -114,8 +116,9 @@ def near_duplicate_titles(deals: DataFrame) -> DataFrame:
     come from distinct titles (one Python fold per title) and clusters are a
     plain group-by on the key, so no pairs of titles are ever formed.
     """
+    shared_dir(deals.sparkSession)
     titles = deals.groupBy("title").agg(F.count(F.lit(1)).alias("rows"))
-    keyed = titles.withColumn("cluster_key", title_key(F.col("title")))
+    keyed = titles.withColumn("cluster_key", title_key(F.col("title"))).checkpoint()
     clusters = keyed.groupBy("cluster_key").agg(
         F.min_by("title", F.struct(-F.col("rows"), F.col("title"))).alias("canonical_title"),
         F.count(F.lit(1)).alias("cluster_titles"), F.sum("rows").alias("cluster_rows"))
