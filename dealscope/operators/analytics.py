@@ -17,6 +17,7 @@ from dealscope.functions import (group_key, keyword_table, price_amount, price_i
 from dealscope.functions.classify import duckdb_product_type
 from dealscope.functions.prices import duckdb_amount
 from dealscope.operators.aggregates import read_deals
+from dealscope.session import shared_dir
 
 SNAPSHOT_COLUMNS = ("snapshot_date", "data_source", "title", "brand", "deal_price", "list_price",
                     "multi_item_t_f", "avg_rating", "amount_rating", "deal_start", "deal_end",
@@ -285,8 +286,9 @@ def ranked_by_count(counts: DataFrame, key: str, count_col: str, k: int) -> Data
 
 def unclassified_titles(deals: DataFrame, k: int = 100) -> DataFrame:
     """The most frequent titles that the keyword rule leaves without a type."""
+    shared_dir(deals.sparkSession)
     counts = (deals.where(product_type("title").isNull()).groupBy("title")
-              .agg(F.count(F.lit(1)).alias("row_count")))
+              .agg(F.count(F.lit(1)).alias("row_count"))).checkpoint()
     return ranked_by_count(counts, "title", "row_count", k)
 
 

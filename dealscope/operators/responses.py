@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.operators.analytics import utc_day
-from dealscope.session import tables
+from dealscope.session import shared_dir, tables
 from dealscope.sources.api import deal_counts, deal_elements, parse_bodies
 
 
@@ -45,8 +45,15 @@ def body_key(responses: DataFrame) -> DataFrame:
 
 def repeated_bodies(responses: DataFrame) -> DataFrame:
     """Responses whose body repeats an earlier one in (ingested_at, response_id)
-    order, with the first response of that body."""
-    keyed = body_key(responses)
+    order, with the first response of that body.
+
+    Bodies are read once: their digests, with the ids and times, are
+    checkpointed, and both the first-per-body aggregate and the join back
+    read that small table.
+    """
+    shared_dir(responses.sparkSession)
+    keyed = body_key(responses).select("response_id", "ingested_at", "_digest",
+                                       "_len").checkpoint()
     first = keyed.groupBy("_digest", "_len").agg(
         F.min(F.struct("ingested_at", "response_id")).alias("_first"))
     return (keyed.join(first, ["_digest", "_len"])
