@@ -78,16 +78,20 @@ def _quarantine_rows(source: str, df: DataFrame, id_col: str, pos_col, reason) -
 
 
 def build_deals(responses: DataFrame, cards: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(classified deals, quarantine) from responses and staged product cards."""
-    api_rows = conform_api_deals(api.ingest_api_deals(responses))
+    """(classified deals, quarantine) from responses (raw, or already parsed
+    by ``api.parse_bodies``) and staged product cards."""
+    parsed = responses if {"valid", "deals"} <= set(responses.columns) else \
+        api.parse_bodies(responses)
+    api_rows = conform_api_deals(api.deal_elements(parsed))
     sales = listings.sale_cards(cards)
     web = sales.where(~F.col("incomplete")).select("page_id", "card_pos",
                                                    *listings.sale_listing_fields())
     merged = merge_deals(api_rows, conform_web_deals(web))
     deals = classify(merged.where(F.col("title").isNotNull()))
     quarantine = merge_deals(
-        _quarantine_rows(API_SOURCE, api.invalid_bodies(responses), "response_id", F.lit(None),
-                         "reason"),
+        _quarantine_rows(API_SOURCE, parsed.where(~F.col("valid")).select(
+            "response_id", F.lit("invalid_json").alias("reason")), "response_id", F.lit(None),
+            "reason"),
         _quarantine_rows(WEB_SOURCE, listings.incomplete_sale_cards(cards), "page_id", "card_pos",
                          "reason"),
         merged.where(F.col("title").isNull()).select(
@@ -100,9 +104,15 @@ def build_deals_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or new_run_dir(spark, "deals-table")
     responses, pages = tables(spark, data_dir, "api_responses", "listing_pages")
     cards = stage(listings.extract_product_cards(pages), f"{out}/_cards")
-    deals, quarantine = build_deals(responses, cards)
-    write_table(quarantine, f"{out}/quarantine")
-    return write_table(deals, f"{out}/deals")
+    # Bodies are read and parsed once for both outputs; the parsed columns are
+    # kept for the two writes and recomputed from the source if an executor is lost.
+    parsed = api.parse_bodies(responses).select("response_id", "valid", "deals").persist()
+    try:
+        deals, quarantine = build_deals(parsed, cards)
+        write_table(quarantine, f"{out}/quarantine")
+        return write_table(deals, f"{out}/deals")
+    finally:
+        parsed.unpersist()
 
 
 def merge_deal_sources(spark: SparkSession, data_dir: str) -> DataFrame:
