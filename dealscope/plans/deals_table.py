@@ -132,8 +132,13 @@ def ingest_api_deals(spark: SparkSession, data_dir: str, out_dir: str | None = N
     invalid bodies; return the api deals."""
     out = out_dir or new_run_dir(spark, "api-deals")
     responses = tables(spark, data_dir, "api_responses")
-    write_table(api.invalid_bodies(responses), f"{out}/quarantine")
-    return write_table(api.ingest_api_deals(responses), f"{out}/api_deals")
+    parsed = api.parse_bodies(responses).select("response_id", "valid", "deals").persist()
+    try:
+        write_table(parsed.where(~F.col("valid")).select(
+            "response_id", F.lit("invalid_json").alias("reason")), f"{out}/quarantine")
+        return write_table(api.deal_elements(parsed), f"{out}/api_deals")
+    finally:
+        parsed.unpersist()
 
 
 def extract_sale_listings(spark: SparkSession, data_dir: str,
