@@ -12,6 +12,7 @@ from dealscope.plans import refresh
 from dealscope.session import tables
 from dealscope.sources import api, extract, listings, results
 from dealscope.sources.csv_lines import DEALS_CSV_COLUMNS, assemble_records, parse_records
+from tests.brute import python_amount, python_bin
 from tests.conftest import assert_matches_sql, data_dir, rows_of
 
 FOLDERS = ["sf0.001", "odd"]
@@ -320,37 +321,11 @@ def test_stray_quote_record_is_bounded(spark):
     assert records.where("first_line_no = 3").first().n_lines == 31
 
 
-def _py_amount(text):
-    """The amount rule written out plainly, as an independent check."""
-    import re
-    from decimal import ROUND_HALF_UP, Decimal
-    plain = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
-    s = None if text is None else text.replace(",", "").replace("$", "")
-    if s is not None and "-" in s:
-        parts = s.split(" - ")
-        if len(parts) < 2 or not all(plain.fullmatch(p.strip(" ")) for p in parts[:2]):
-            return None
-        value = (Decimal(parts[0].strip(" ")) + Decimal(parts[1].strip(" "))) / 2
-    elif s is None or s == "":
-        value = Decimal(0)
-    elif plain.fullmatch(s.strip(" ")):
-        value = Decimal(s.strip(" "))
-    else:
-        return None
-    return value.quantize(Decimal("0.001"), rounding=ROUND_HALF_UP)
-
-
 def _py_bin(text):
-    import math
-
-    import numpy as np
     try:
-        r = float(np.float32(float(text))) if text else None
+        return python_bin(float(text)) if text else 0.0
     except ValueError:
-        r = None
-    if r is None or math.isnan(r) or r < 0.5:
         return 0.0
-    return 4.5 if r >= 4.5 else math.floor(r * 2) / 2
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -364,7 +339,7 @@ def test_csv_rating_and_price_jobs_brute_force(spark, folder):
         for label, i in (("type", 2), ("brand", 3)):
             key = (label, f[i], _py_bin(f[7]))
             hist[key] = hist.get(key, 0) + 1
-        d, lst = _py_amount(f[4] or None), _py_amount(f[5] or None)
+        d, lst = python_amount(f[4] or None), python_amount(f[5] or None)
         if d is not None and lst is not None:
             total, n = sums.get(f[0], (0, 0))
             sums[f[0]] = (total + (lst - d), n + 1)
