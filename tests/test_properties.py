@@ -38,3 +38,60 @@ def test_rating_bin_matches_python(spark, ratings):
     df = spark.createDataFrame([(r,) for r in ratings], "r double")
     got = [r[0] for r in df.select(rating_bin("r")).collect()]
     assert got == [python_bin(r) for r in ratings]
+
+
+_field = st.text(alphabet=st.characters(blacklist_categories=("Cs", "Cc")), min_size=1,
+                 max_size=12).filter(lambda s: s.strip() != "")
+
+
+@settings(max_examples=200, deadline=None)
+@given(cards=st.lists(st.tuples(_field, _field, _field, _field, st.lists(_field, max_size=3),
+                                st.booleans()), min_size=0, max_size=5))
+def test_rendered_cards_parse_back(cards):
+    """Cards rendered from field values (made up by the generator) parse back to them."""
+    import html
+
+    from dealscope.sources.listings import parse_cards
+    e = html.escape
+    body = "".join(
+        f'<div class="product-card tile"><a href="/p" aria-label="{e(name)}">x</a>'
+        f'<div class="brand-wrap row"><a>{e(brand)}</a></div>'
+        f'<div class="price-sale big">{e(price)}</div><div class="price-reg small">reg {e(reg)}</div>'
+        + (f'<span class="deal-badge small">Sale</span>' if sale else "")
+        + "<ul>" + "".join(f"<li>{e(b)}</li>" for b in bullets) + "</ul></div>\n"
+        for name, brand, price, reg, bullets, sale in cards)
+    page = f"<html><head><style>.a{{}}</style></head><body>{body}</body></html>"
+    got = parse_cards(page)
+    assert len(got) == len(cards)
+    for card, (name, brand, price, reg, bullets, sale) in zip(got, cards):
+        assert card["labels"] == [name] and card["brands"] == [brand]
+        assert card["prices"] == [price] and card["regulars"] == ["reg " + reg]
+        assert card["bullets"] == bullets and card["badges"] == (["Sale"] if sale else [])
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(st.one_of(st.none(), st.text(alphabet='ab ,"\n\'x', max_size=10)),
+                      min_size=1, max_size=20))
+def test_csv_export_round_trip(spark, tmp_path_factory, texts):
+    """Made-up titles with commas, quotes and line breaks survive export and re-reading."""
+    from pyspark.sql import functions as F
+
+    from dealscope.plans.exports import export_deals_csv
+    from dealscope.sources.csv_lines import (DEALS_CSV_COLUMNS, assemble_records, parse_records,
+                                             typed_deals)
+    rows = [("api_feed", t, None, "b", "$1", "$2", True, 4.0, 3, None, None, t) for t in texts]
+    schema = ("data_source string, title string, type string, brand string, deal_price string, "
+              "list_price string, multi_item_t_f boolean, avg_rating double, amount_rating long, "
+              "deal_start timestamp, deal_end timestamp, description string")
+    df = spark.createDataFrame(rows, schema)
+    path = str(tmp_path_factory.mktemp("csv") / "out")
+    export_deals_csv(df, path)
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("file_name"), "value")
+    lines = files.select("file_name", F.posexplode(F.split("value", "\n")).alias("i", "line")) \
+        .select("file_name", (F.col("i") + 1).alias("line_no"), "line")
+    back = typed_deals(parse_records(assemble_records(lines))).select("title", "description")
+    want = sorted(((t or None, t or None) for t in texts), key=str)
+    got = sorted(((r.title, r.description) for r in back.collect()), key=str)
+    assert got == want
+    assert len(DEALS_CSV_COLUMNS) == 12
