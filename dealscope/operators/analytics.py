@@ -93,7 +93,10 @@ def top_discounts_per_source(deals: DataFrame, k: int = 10, buckets: int | None
     rows = (deals.select(*SNAPSHOT_COLUMNS, diff.alias("price_diff"))
             .where(F.col("price_diff").isNotNull() & price_is_present("list_price"))
             .dropDuplicates(list(SNAPSHOT_COLUMNS))
-            .withColumn("_bucket", bucket))
+            .withColumn("_bucket", bucket)
+            # Columns needed only for row identity (description can be long) stop here.
+            .select("data_source", "snapshot_date", "title", "brand", "deal_price", "list_price",
+                    "price_diff", "_bucket"))
     in_bucket = Window.partitionBy("data_source", "_bucket").orderBy(F.desc("price_diff"))
     candidates = rows.withColumn("_r", F.rank().over(in_bucket)).where(F.col("_r") <= k)
     in_source = Window.partitionBy("data_source").orderBy(F.desc("price_diff"))

@@ -16,8 +16,8 @@ from dealscope.operators.analytics import SNAPSHOT_COLUMNS, discount_rows
 # HLL sketch size: 2^14 registers, about 0.8% standard error; small
 # cardinalities are counted exactly before the sketch switches to registers.
 HLL_LG_K = 14
-# Rank accuracy of percentile_approx: rank error at most n / accuracy.
-PERCENTILE_ACCURACY = 10_000
+# Rank accuracy of percentile_approx: rank error at most n / accuracy (0.1% of n).
+PERCENTILE_ACCURACY = 1_000
 
 
 def approx_distinct_titles_by_brand(deals: DataFrame) -> DataFrame:
