@@ -79,9 +79,14 @@ def train_title_classifier(labels: DataFrame, seed: int = 7) -> tuple[PipelineMo
                        ).first()
     per_label = {r.product_type: r["count"] for r in
                  train.groupBy("product_type").count().collect()}
+    held = scored.groupBy("majority").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("predicted") == F.col("majority"), 1)).alias("hits")).collect()
     report = {"seed": seed, "holdout_titles": stats.n,
               "holdout_accuracy": (stats.hits / stats.n) if stats.n else None,
-              "training_rows_per_label": per_label}
+              "training_rows_per_label": per_label,
+              "holdout_titles_per_label": {r.majority: r.n for r in held},
+              "holdout_accuracy_per_label": {r.majority: r.hits / r.n for r in held}}
     return model, report
 
 

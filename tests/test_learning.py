@@ -19,6 +19,7 @@ def test_classifier(spark, tmp_path):
     assert preds.where((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0
     report = spark.read.json(f"{out}/report").first()
     assert report.holdout_accuracy >= 0.85
+    assert sum(report.holdout_titles_per_label.asDict().values()) == report.holdout_titles
     model = PipelineModel.load(f"{out}/model")
     # Made-up title in three letter cases.
     cases = spark.createDataFrame([("Acme 55\" Smart TV",), ("ACME 55\" SMART TV",),
