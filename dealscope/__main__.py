@@ -1,3 +1,5 @@
+"""Run a scheduled job: ``python -m dealscope <command> ...`` (see ``dealscope.cli``)."""
+
 import sys
 
 from dealscope.cli import main
