@@ -13,3 +13,12 @@ def test_refresh_and_counts(spark, tmp_path, capsys):
     assert cli.main(["refresh-counts", folder, str(tmp_path / "state")]) == 0
     assert cli.main(["count", folder, "data_source"]) == 0
     assert "api_feed" in capsys.readouterr().out
+
+
+def test_export_and_build(spark, tmp_path):
+    folder = data_dir("odd")
+    assert cli.main(["export-csv", folder, str(tmp_path / "csv")]) == 0
+    header = spark.read.text(str(tmp_path / "csv")).first().value
+    assert header.startswith("snapshot_date,data_source,title")
+    assert cli.main(["build-deals", folder, str(tmp_path / "deals")]) == 0
+    assert spark.read.parquet(str(tmp_path / "deals" / "deals")).count() > 0
