@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 6 << 20
+SLICE_ROWS = 1 << 16
 _BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -58,8 +59,8 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES
                 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a column of texts into (first row, row offsets, bytes).
 
-    A slice holds whole texts of at most ``max_bytes`` together, or one longer
-    text.  Null texts are empty.
+    A slice holds at most ``SLICE_ROWS`` whole texts, of at most ``max_bytes``
+    together, or one longer text.  Null texts are empty.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -74,6 +75,7 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES
     row = 0
     while row < len(column):
         stop = max(row + 1, int(np.searchsorted(ends, ends[row] + max_bytes, "right")) - 1)
+        stop = min(stop, row + SLICE_ROWS)
         yield row, ends[row:stop + 1] - ends[row], data[ends[row]:ends[stop]]
         row = stop
 
