@@ -34,7 +34,7 @@ from dealscope.llm.words import hash_runs, mix, text_slices, word_runs
 from dealscope.session import tables
 
 SAMPLE_SIZE = 4000
-LANDMARKS = 96
+LANDMARKS = 256
 _GAPS = [(a, b, 0.5 ** (a + b - 2)) for a in (1, 2, 3) for b in (1, 2, 3)]
 _START = 63
 #: Bytes to letters: a-z are 1 to 26, digits and signs are the letters they resemble,
@@ -122,50 +122,67 @@ def _join(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(words), np.uint8), np.cumsum(sizes) - sizes
 
 
-def _kernel(words: list[bytes], landmarks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Kernel values of words and landmarks, and the landmarks' own features."""
-    features = np.zeros((len(landmarks), 1 << 18), np.float32)
-    letters, begin = _join(landmarks)
-    owner = np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(letters))))
-    for at, codes, weight in _subsequences(letters, begin):
-        np.add.at(features, (owner[at], codes), weight)
-    features /= _NORM[np.minimum(np.bincount(owner), 255)][:, None]
+def _features(word: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The subsequences of one word and their normalised weights."""
+    letters = np.frombuffer(word, np.uint8)
+    found = [(codes, np.full(len(codes), weight))
+             for _, codes, weight in _subsequences(letters, np.zeros(1, np.int64))]
+    codes, weights = (np.concatenate(part) for part in zip(*found))
+    return codes, weights / _NORM[min(len(letters), 255)]
+
+
+def _table(words: list[bytes], weights: np.ndarray) -> np.ndarray:
+    """One weight per subsequence: the weighted sum of the words' features."""
+    table = np.zeros(1 << 18, np.float32)
+    for word, weight in zip(words, weights):
+        codes, values = _features(word)
+        np.add.at(table, codes, values * weight)
+    return table
+
+
+def _kernel(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
     letters, begin = _join(words)
-    return np.stack([margins(letters, begin, f) for f in features], axis=1), features
+    return np.stack([margins(letters, begin, _table([mark], np.ones(1))) for mark in landmarks],
+                    axis=1)
+
+
+def _separate(x: np.ndarray, y: np.ndarray, cost: float) -> np.ndarray:
+    """Weights of a linear machine with squared hinge loss, by Newton's method."""
+    each = cost * len(y) / (2 * np.where(y > 0, (y > 0).sum(), (y < 0).sum()))
+    w = np.zeros(x.shape[1])
+    for _ in range(40):
+        active = y * (x @ w) < 1
+        part = x[active] * each[active, None]
+        new = np.linalg.solve(part.T @ x[active] + np.eye(len(w)), part.T @ y[active])
+        if np.allclose(new, w, atol=1e-8):
+            break
+        w = new
+    return w
 
 
 def fit_machine(toxic: list[bytes], clean: list[bytes], landmarks: int = LANDMARKS,
-                cost: float = 10.0) -> np.ndarray:
+                rounds: int = 4, cost: float = 10.0) -> np.ndarray:
     """Weights of all subsequences, from words of either kind.
 
-    A support vector machine with squared hinge loss on Nystroem features,
-    solved by Newton's method; clean words that it finds most toxic join the
-    training words twice.
+    Each round adds the clean words that the machine finds most toxic, to the
+    training words and to the landmarks, so that it learns what tells an insult
+    from its harmless neighbours.
     """
-    marks = toxic[:landmarks * 3 // 4]
-    marks = marks + clean[:landmarks - len(marks)]
-    between, features = _kernel(marks, marks)
-    values, vectors = np.linalg.eigh((between + between.T) / 2)
-    keep = values > 1e-4
-    root = vectors[:, keep] / np.sqrt(values[keep])
     letters, begin = _join(clean)
-    against = clean[:4000]
-    for _ in range(3):
-        x = np.hstack([_kernel(toxic + against, marks)[0] @ root,
-                       np.ones((len(toxic) + len(against), 1))])
+    against, near = clean[:3000], clean[:landmarks // 8]
+    for _ in range(rounds):
+        marks = toxic[:landmarks // 2] + near[-(landmarks // 2):]
+        values, vectors = np.linalg.eigh(_kernel(marks, marks))
+        keep = values > 1e-4
+        root = vectors[:, keep] / np.sqrt(values[keep])
+        x = _kernel(toxic + against, marks) @ root
         y = np.repeat([1.0, -1.0], [len(toxic), len(against)])
-        each = cost * len(y) / (2 * np.where(y > 0, len(toxic), len(against)))
-        w = np.zeros(x.shape[1])
-        for _ in range(30):
-            active = y * (x @ w) < 1
-            part = x[active] * each[active, None]
-            new = np.linalg.solve(part.T @ x[active] + np.eye(len(w)), part.T @ y[active])
-            if np.allclose(new, w, atol=1e-8):
-                break
-            w = new
-        table = (features.T @ (root @ w[:-1])).astype(np.float32)
-        hardest = np.argsort(-margins(letters, begin, table))[:2000]
-        against = list(dict.fromkeys(against + [clean[i] for i in hardest]))
+        # The last column is the machine's threshold; the logistic curve replaces it later.
+        w = _separate(np.hstack([x, np.ones((len(x), 1))]), y, cost)
+        table = _table(marks, root @ w[:-1])
+        hardest = [clean[i] for i in np.argsort(-margins(letters, begin, table))[:1000]]
+        near = list(dict.fromkeys(near + hardest[::8]))
+        against = list(dict.fromkeys(against + hardest))
     return table
 
 
