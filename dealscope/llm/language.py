@@ -134,7 +134,7 @@ def label_words(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.nda
     order = np.argsort(-sizes, kind="stable")
     begin, sizes = first[:-1][order], sizes[order]
     active = np.searchsorted(-sizes, -np.arange(1, sizes.max(initial=0) + 1), "right")
-    moved, origin = np.zeros(scores.shape, bool), np.zeros(len(scores), np.int8 if scores.shape[1] < 128 else np.int32)
+    moved, origin = np.zeros(scores.shape, bool), np.zeros(len(scores), np.int16)
     best = np.zeros((len(sizes), scores.shape[1]), np.float32)
     for t, n in enumerate(active):
         at, now = begin[:n] + t, best[:n]
@@ -178,17 +178,19 @@ def _identify(batches, model: dict, penalty: float):
             top = np.where(known, shares.argmax(axis=1), len(languages) - 1)
             score = np.where(known, shares.max(axis=1) / np.maximum(total, 1), 0.0)
             yield pa.RecordBatch.from_arrays(
-                [*(c.slice(row, rows) for c in batch.columns), pa.array(languages[top].tolist(), pa.string()),
-                 pa.array(np.minimum(score, 1.0))], [*batch.schema.names, "lang_pred", "lang_score"])
-
-
-def identify_languages(docs: DataFrame, model: dict, penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """doc_id, text, ``lang_pred`` and ``lang_score`` (the share of the letters in
-    spans of that language) for every row of ``docs``."""
-    return docs.select("doc_id", "text").mapInArrow(
-        partial(_identify, model=model, penalty=penalty),
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, "
-        "lang_pred string, lang_score double")
+                [batch.column(0).slice(row, rows), pa.array(languages[top].tolist(), pa.string()),
+                 pa.array(np.minimum(score, 1.0))], ["row", "lang_pred", "lang_score"])
+
+
+def identify_languages(docs: DataFrame, model: dict, penalty: float = SWITCH_PENALTY,
+                       keep: list[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` with ``lang_pred`` and ``lang_score``, the share of the
+    text's letters in spans of that language."""
+    kept = docs.select(F.struct(*keep).alias("row"), "text")
+    kind = kept.schema["row"].dataType.simpleString()
+    return kept.mapInArrow(partial(_identify, model=model, penalty=penalty),
+                           f"row {kind}, lang_pred string, lang_score double").select(
+        "row.*", "lang_pred", "lang_score")
 
 
 def detect_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,8 @@ def margins(letters: np.ndarray, begin: np.ndarray, table: np.ndarray) -> np.nda
 
 
 def _text_margins(batches, table: np.ndarray):
-    """Adds each text's largest margin; minus infinity without a word."""
+    """Adds each text's largest margin; minus infinity without a word.  The text
+    to judge is the last column, which is left out of the result."""
     for batch in batches:
         for row, offsets, data in text_slices(batch.column(batch.num_columns - 1)):
             letters, begin, text, _, _ = letter_units(data, offsets)
@@ -240,16 +241,16 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE
     return table, *_fit_curve(margin[real], kind[real], weight[real])
 
 
-def score_toxicity(docs: DataFrame, model) -> DataFrame:
-    """doc_id and ``score``, the probability that the text is toxic."""
+def score_toxicity(docs: DataFrame, model, keep: list[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``score``, the probability that the text is toxic."""
+    kept = docs.select(F.struct(*keep).alias("row"), "text")
     if model is None:
-        return docs.select("doc_id", F.lit(0.0).alias("score"))
+        return kept.select("row.*", F.lit(0.0).alias("score"))
     table, slope, offset = model
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        partial(_text_margins, table=table), f"doc_id {kind}, margin double").select(
-        "doc_id", F.when(F.col("margin") > float("-inf"),
-                         1 / (1 + F.exp(-(F.col("margin") * slope + offset)))).otherwise(0.0)
+    kind = kept.schema["row"].dataType.simpleString()
+    return kept.mapInArrow(partial(_text_margins, table=table), f"row {kind}, margin double").select(
+        "row.*", F.when(F.col("margin") > float("-inf"),
+                        1 / (1 + F.exp(-(F.col("margin") * slope + offset)))).otherwise(0.0)
         .alias("score"))
 
 
