@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm.words import BLANK, mix, text_slices, word_runs
+from dealscope.llm.words import BLANK, mix, text_column, text_slices, with_text, word_runs
 from dealscope.session import tables
 
 UNKNOWN = "und"
@@ -156,7 +156,7 @@ def label_words(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.nda
 def _identify(batches, model: dict, penalty: float):
     languages = np.array([*model["languages"], UNKNOWN], object)
     for batch in batches:
-        for row, offsets, data in text_slices(batch.column(1)):
+        for row, offsets, data in text_slices(text_column(batch)):
             rows = len(offsets) - 1
             shares = np.zeros((rows, len(languages)))
             starts, _, first = word_runs(data, offsets)
@@ -186,7 +186,7 @@ def identify_languages(docs: DataFrame, model: dict, penalty: float = SWITCH_PEN
                        keep: list[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` with ``lang_pred`` and ``lang_score``, the share of the
     text's letters in spans of that language."""
-    kept = docs.select(F.struct(*keep).alias("row"), "text")
+    kept = with_text(docs, keep)
     kind = kept.schema["row"].dataType.simpleString()
     return kept.mapInArrow(partial(_identify, model=model, penalty=penalty),
                            f"row {kind}, lang_pred string, lang_score double").select(

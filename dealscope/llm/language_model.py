@@ -106,7 +106,7 @@ def _count(batches, bits: int):
             yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row], _PAIRS)
 
     for batch in batches:
-        for _, offsets, data in text_slices(batch.column(0)):
+        for _, offsets, data in text_slices(batch.column(0), 4 << 20):
             tokens, ends = _words(data, offsets)
             held.append(_merge(_before(tokens, ends), tokens, np.ones(len(tokens), np.int64)))
             size += len(held[-1][0])
@@ -251,7 +251,7 @@ def _score(batches, model: dict):
     free = np.dot(low[1:], model["kinds"]) / model["pairs"] if model["pairs"] else 1.0
     u8, u4 = np.uint64, np.uint32
     for batch in batches:
-        for row, offsets, data in text_slices(batch.column(1)):
+        for row, offsets, data in text_slices(batch.column(1), 4 << 20):
             tokens, ends = _words(data, offsets)
             before = _before(tokens, ends)
             words, which = np.unique(np.append(tokens, BEGIN), return_inverse=True)

@@ -80,7 +80,7 @@ class TextEncoder:
 
     def encode(self, column: pa.Array, end_id: int | None = None):
         """Yield (first row, offsets, ids) for runs of rows; ``end_id`` closes each text."""
-        for row, offsets, data in text_slices(column):
+        for row, offsets, data in text_slices(column, 6 << 20):
             raw = data.tobytes() if self._by_piece and self._special else b""
             if self._by_piece and not any(s in raw for s in self._special):
                 ids, lengths = self._by_pieces(data, offsets)

@@ -30,7 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm.words import hash_runs, mix, text_slices, word_runs
+from dealscope.llm.words import (hash_runs, mix, text_column, text_slices, with_text,
+                                 word_runs)
 from dealscope.session import tables
 
 SAMPLE_SIZE = 4000
@@ -92,16 +93,16 @@ def margins(letters: np.ndarray, begin: np.ndarray, table: np.ndarray) -> np.nda
 
 
 def _text_margins(batches, table: np.ndarray):
-    """Adds each text's largest margin; minus infinity without a word.  The text
-    to judge is the last column, which is left out of the result."""
+    """Each row's first column with the text's largest margin; minus infinity
+    without a word."""
     for batch in batches:
-        for row, offsets, data in text_slices(batch.column(batch.num_columns - 1)):
+        for row, offsets, data in text_slices(text_column(batch)):
             letters, begin, text, _, _ = letter_units(data, offsets)
             best = np.full(len(offsets) - 1, -np.inf)
             np.maximum.at(best, text, margins(letters, begin, table))
             yield pa.RecordBatch.from_arrays(
-                [*(c.slice(row, len(best)) for c in batch.columns[:-1]), pa.array(best)],
-                [*batch.schema.names[:-1], "margin"])
+                [batch.column(0).slice(row, len(best)), pa.array(best)],
+                [batch.schema.names[0], "margin"])
 
 
 def _words(batches):
@@ -243,7 +244,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE
 
 def score_toxicity(docs: DataFrame, model, keep: list[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` and ``score``, the probability that the text is toxic."""
-    kept = docs.select(F.struct(*keep).alias("row"), "text")
+    kept = with_text(docs, keep)
     if model is None:
         return kept.select("row.*", F.lit(0.0).alias("score"))
     table, slope, offset = model

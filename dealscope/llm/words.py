@@ -11,8 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 2 << 20
 SLICE_ROWS = 1 << 16
 _BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -80,6 +82,17 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES
         row = stop
 
 
+def with_text(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """``docs`` as a struct ``row`` of the columns to keep, and the text unless it is
+    one of them: no text travels to a Python worker twice."""
+    return docs.select(F.struct(*keep).alias("row"), *([] if "text" in keep else ["text"]))
+
+
+def text_column(batch: pa.RecordBatch) -> pa.Array:
+    """The texts of a batch made by ``with_text``."""
+    return batch.column(1) if batch.num_columns > 1 else batch.column(0).field("text")
+
+
 def word_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every maximal run of non-blank bytes: starts, ends, and for each text
     (and one past the last) the index of its first run."""
