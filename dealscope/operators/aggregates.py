@@ -75,7 +75,8 @@ def avg_price_diff(deals: DataFrame, missing: str = "zero", on_error: str = "nul
     ``missing="zero"`` counts a missing price as 0 (so a deal without a list
     price adds minus its deal price); ``missing="skip"`` counts only deals that
     carry both prices.  Rows with a malformed price are left out of both sum
-    and count, or stop the job with ``on_error="fail"``.  The sum is exact
+    and count, or stop the job with ``on_error="fail"``; a source with nothing
+    to count has no row.  The sum is exact
     decimal, divided once as double.
     """
     if missing not in ("zero", "skip"):
@@ -86,7 +87,8 @@ def avg_price_diff(deals: DataFrame, missing: str = "zero", on_error: str = "nul
     # A malformed price makes diff null; sum and count both skip it, so no
     # filter is needed and the amounts are parsed once per row.
     rows = deals.select(group_key("data_source").alias("data_source"), diff.alias("price_diff"))
-    return avg_by_key(rows, ["data_source"], "price_diff", "avg_price_diff")
+    means = avg_by_key(rows, ["data_source"], "price_diff", "avg_price_diff")
+    return means.where(F.col("avg_price_diff").isNotNull())
 
 
 # Entry points over the stored tables -------------------------------------------------

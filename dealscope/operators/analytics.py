@@ -233,8 +233,9 @@ def expiring_api_deals(deals: DataFrame, source: str = "api_feed") -> DataFrame:
 
 # Highlights, keywords and titles ---------------------------------------------------------
 
-_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
-PY_STRING_LIST = rf"^\[\s*(?:(?:{_QUOTED})\s*(?:,\s*(?:{_QUOTED})\s*)*)?\]\z"
+# Possessive loops: long texts take no stack, and nothing here needs backtracking.
+_QUOTED = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+\""""
+PY_STRING_LIST = rf"^\[\s*(?:(?:{_QUOTED})\s*(?:,\s*(?:{_QUOTED})\s*)*+)?\]\z"
 
 
 def python_list_items(text: Column) -> Column:

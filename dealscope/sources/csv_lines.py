@@ -23,7 +23,7 @@ DEALS_CSV_COLUMNS = ("data_source", "title", "type", "brand", "deal_price", "lis
 
 # One field after its leading comma: a quoted field with doubled inner quotes,
 # or any run of non-comma characters.
-_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def _quote_count(line: Column) -> Column:
