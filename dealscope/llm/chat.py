@@ -48,7 +48,9 @@ def _steps() -> tuple[np.ndarray, np.ndarray]:
                 ways += [(INSERT, between) for between in _NEXT[before] if after in _NEXT[between]]
                 if ways:
                     best = min(ways)
-                    named = 0.0 if role == after else NAME if role == 4 else RELABEL
+                    # Turning speech into instructions, or back, changes more than a swap.
+                    named = (0.0 if role == after else NAME if role == 4
+                             else RELABEL * (2 if 1 in (role, after) else 1))
                     cost[role, before, after], how[role, before, after] = best[0] + named, best[1]
     return cost, how
 
