@@ -65,12 +65,17 @@ def test_vectors_that_cannot_be_compared_stay_alone(spark):
 
 
 def test_conversations_are_repaired_across_segments(spark, monkeypatch):
-    rows = [(1, 0, "assistant", "hi"), (1, 1, "user", "a"), (1, 2, "user", None), (2, 0, "bot", "x")]
+    rows = [(1, 0, "user", "a"), (1, 1, "user", None), (1, 2, "assistant", "b"),
+            (2, 0, "user", "x"), (2, 1, "bot", "y")]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
     results = []
     for segment in (1 << 14, 1):
         monkeypatch.setattr(chat, "SEGMENT", segment)
         out = chat.format_conversations(turns, new_run_dir(spark, "test")).orderBy("position")
         results.append([tuple(r)[3:] for r in out.collect()])
-    assert results[0] == results[1] and len(results[0]) == 4
-    assert "".join(r[2] for r in results[0]).count("<|im_start|>assistant") == 3
+    assert results[0] == results[1]
+    assert [r[:2] for r in results[0]] == [
+        ("user", "keep"), ("user", "merge"), ("assistant", "keep"), ("user", "keep"),
+        ("assistant", "relabel")]
+    assert "".join(r[2] for r in results[0][:3]) == (
+        "<|im_start|>user\na\n<|im_end|>\n<|im_start|>assistant\nb<|im_end|>\n")
