@@ -17,7 +17,7 @@ from dealscope.functions import product_type
 from dealscope.plans.outputs import stage, write_table
 from dealscope.session import new_run_dir, tables
 from dealscope.sources import api, listings
-from dealscope.sources.csv_lines import bad_field_counts, parse_records, assemble_records, typed_deals
+from dealscope.sources.csv_lines import deals_with_quarantine
 from dealscope.sources import extract
 
 API_SOURCE = "api_feed"
@@ -160,13 +160,10 @@ def extract_product_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_deals_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse stored CSV lines; write the quarantine of records with a wrong
-    field count; return the typed deal rows."""
-    out = out_dir or new_run_dir(spark, "deals-csv")
-    lines = tables(spark, data_dir, "deal_csv_lines")
-    parsed = stage(parse_records(assemble_records(lines)), f"{out}/_records")
-    write_table(bad_field_counts(parsed), f"{out}/quarantine")
-    return typed_deals(parsed)
+    """Parse stored CSV lines; write the quarantine of bad records; return the
+    typed deal rows."""
+    return deals_with_quarantine(tables(spark, data_dir, "deal_csv_lines"),
+                                 out_dir or new_run_dir(spark, "deals-csv"))
 
 
 def conform_api_extract(spark: SparkSession, data_dir: str) -> DataFrame:

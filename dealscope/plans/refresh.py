@@ -21,7 +21,7 @@ from dealscope.operators.ordering import with_line_numbers
 from dealscope.plans import deals_table as dt
 from dealscope.plans.outputs import stage, write_table
 from dealscope.session import new_run_dir, tables
-from dealscope.sources.csv_lines import assemble_records, parse_records, typed_deals
+from dealscope.sources.csv_lines import deals_with_quarantine
 from dealscope.sources import results
 
 
@@ -215,8 +215,8 @@ def write_rating_results(spark: SparkSession, data_dir: str) -> DataFrame:
 # The shipped jobs over merged CSV files -----------------------------------------------------
 
 def _csv_deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = tables(spark, data_dir, "deal_csv_lines")
-    return typed_deals(parse_records(assemble_records(lines)))
+    return deals_with_quarantine(tables(spark, data_dir, "deal_csv_lines"),
+                                 new_run_dir(spark, "csv-deals"))
 
 
 def count_by_filter_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealscope.plans.outputs import stage, write_table
 from dealscope.session import shared_dir
 from dealscope.sources.common import iso_timestamp, whole_number
 
@@ -21,25 +22,32 @@ DEALS_CSV_COLUMNS = ("data_source", "title", "type", "brand", "deal_price", "lis
                      "multi_item_t_f", "avg_rating", "amount_rating", "deal_start", "deal_end",
                      "description")
 
-# One field after its leading comma: a quoted field with doubled inner quotes,
-# or any run of non-comma characters.
-_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# One field after its leading comma: plain characters and quoted stretches, in
+# which commas and doubled quotes belong to the field.
+_FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
+_QUOTED = r'"[^"]*+"?'
 
 
 def _quote_count(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
 
 
+def _commas_outside_quotes(line: Column, opens_quoted: Column) -> Column:
+    text = F.when(opens_quoted, F.concat(F.lit('"'), line)).otherwise(line)
+    plain = F.regexp_replace(text, _QUOTED, "")
+    return F.length(plain) - F.length(F.replace(plain, F.lit(","), F.lit("")))
+
+
 def assemble_records(lines: DataFrame, chunk_lines: int = 100_000,
-                     max_record_lines: int = 10_000) -> DataFrame:
-    """Physical lines (file_name, line_no, line) to records
-    (file_name, first_line_no, record, n_lines), joining quoted line breaks
-    with '\n'.
+                     columns=DEALS_CSV_COLUMNS) -> DataFrame:
+    """Physical lines (file_name, line_no, line) to records (file_name,
+    first_line_no, record, n_lines, n_fields, closed), joining quoted line
+    breaks with '\n'.  Blank lines and header records are left out.
 
-    A stray quote would otherwise turn the rest of a file into one record, so
-    a record longer than ``max_record_lines`` lines keeps only its line count
-    (``record`` is null) and is reported by ``bad_field_counts``; its group
-    never holds more than that many lines in memory.
+    Fields are counted line by line, as commas outside quotes.  Only a record
+    with one field per column and all its quotes closed is put together, at any
+    length; for others ``record`` is null.  So a stray quote, which turns the
+    rest of a file into one record, costs a count and not that much memory.
 
     Pass one shuffles lines by (file, chunk) and, inside each chunk, records
     the quote parity before every line and the last line that would start a
@@ -47,7 +55,7 @@ def assemble_records(lines: DataFrame, chunk_lines: int = 100_000,
     summary (one row per chunk) is prefix-scanned per file and checkpointed.
     Pass two reuses the same partitioning to mark record starts and give
     every line the start of its record; a final exchange groups the lines of
-    each record.
+    each whole record.
     """
     chunk = F.floor(F.col("line_no") / chunk_lines)
     in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
@@ -74,15 +82,23 @@ def assemble_records(lines: DataFrame, chunk_lines: int = 100_000,
     resolved = (pass_one.join(chunks, ["file_name", "chunk"])
                 .withColumn("first_line_no",
                             F.coalesce(F.max(starts).over(upto_here), F.col("carry_start"))))
-    offset = F.col("line_no") - F.col("first_line_no")
-    grouped = resolved.groupBy("file_name", "first_line_no").agg(
-        F.array_sort(F.collect_list(F.when(offset < max_record_lines,
-                                           F.struct("line_no", "line")))).alias("parts"),
-        F.count(F.lit(1)).alias("n_lines"))
-    return grouped.select(
-        "file_name", F.col("first_line_no").cast("int").alias("first_line_no"),
-        F.when(F.col("n_lines") <= max_record_lines, F.array_join(F.col("parts.line"), "\n"))
-        .alias("record"), "n_lines")
+    key = ["file_name", "first_line_no"]
+    is_first = F.col("line_no") == F.col("first_line_no")
+    opens_quoted = (F.col("parity_in") + F.col("parity_before")) % 2 == 1
+    spans = (resolved.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        (F.sum(_commas_outside_quotes(F.col("line"), opens_quoted)) + 1).alias("n_fields"),
+        (F.sum("odd") % 2 == 0).alias("closed"),
+        F.max(is_first & F.split("line", ",")[0].isin(columns[0], f'"{columns[0]}"')).alias("header"),
+        F.max(F.length("line")).alias("longest"))
+        .where(~F.col("header") & ((F.col("n_lines") > 1) | (F.col("longest") > 0))))
+    whole = (F.col("n_fields") == len(columns)) & F.col("closed")
+    texts = (resolved.join(spans.where(whole).select(*key), key, "left_semi").groupBy(*key)
+             .agg(F.array_join(F.array_sort(F.collect_list(F.struct("line_no", "line")))["line"],
+                               "\n").alias("record")))
+    return spans.join(texts, key, "left").select(
+        "file_name", F.col("first_line_no").cast("int").alias("first_line_no"), "record",
+        "n_lines", F.col("n_fields").cast("int").alias("n_fields"), "closed")
 
 
 def split_fields(record: Column) -> Column:
@@ -101,15 +117,11 @@ def _bool_text(text: Column) -> Column:
     return F.when(text == "True", True).when(text == "False", False)
 
 
-def parse_records(records: DataFrame, columns=DEALS_CSV_COLUMNS) -> DataFrame:
-    """Records to (file_name, first_line_no, fields, n_fields), skipping blank
-    lines and header records (first field exactly 'data_source').  A record
-    too long to assemble has no fields and ``n_fields`` -1."""
-    fields = split_fields(F.col("record"))
-    return (records.where(F.col("record").isNull() | (F.col("record") != ""))
-            .select("file_name", "first_line_no", fields.alias("fields"))
-            .where(~F.coalesce(F.get("fields", 0) == columns[0], F.lit(False)))
-            .withColumn("n_fields", F.coalesce(F.size("fields"), F.lit(-1))))
+def parse_records(records: DataFrame) -> DataFrame:
+    """Records to (file_name, first_line_no, fields, n_fields, closed); a record
+    that was not put together has no fields."""
+    return records.select("file_name", "first_line_no",
+                          split_fields(F.col("record")).alias("fields"), "n_fields", "closed")
 
 
 def typed_deals(parsed: DataFrame, columns=DEALS_CSV_COLUMNS) -> DataFrame:
@@ -122,7 +134,7 @@ def typed_deals(parsed: DataFrame, columns=DEALS_CSV_COLUMNS) -> DataFrame:
         "deal_start": iso_timestamp(f["deal_start"]),
         "deal_end": iso_timestamp(f["deal_end"]),
     }
-    return (parsed.where(F.col("n_fields") == len(columns))
+    return (parsed.where(F.size("fields") == len(columns))
             .select("file_name", "first_line_no",
                     *[typed.get(c, f[c]).alias(c) for c in columns]))
 
@@ -132,11 +144,15 @@ def read_deals_csv(lines: DataFrame) -> DataFrame:
     return typed_deals(parse_records(assemble_records(lines)))
 
 
-def bad_field_counts(lines_or_parsed: DataFrame, columns=DEALS_CSV_COLUMNS) -> DataFrame:
-    """Records whose field count is wrong, for quarantine."""
-    parsed = lines_or_parsed if "n_fields" in lines_or_parsed.columns else parse_records(
-        assemble_records(lines_or_parsed))
-    return (parsed.where(F.col("n_fields") != len(columns))
-            .select("file_name", F.col("first_line_no").alias("line_no"), "n_fields",
-                    F.when(F.col("n_fields") < 0, F.lit("record_too_long"))
-                    .otherwise(F.lit("field_count")).alias("reason")))
+def bad_records(parsed: DataFrame) -> DataFrame:
+    """Records with a wrong field count or a quote that never closes, for quarantine."""
+    return parsed.where(F.col("fields").isNull()).select(
+        "file_name", F.col("first_line_no").alias("line_no"), "n_fields",
+        F.when(F.col("closed"), F.lit("field_count")).otherwise(F.lit("open_quote")).alias("reason"))
+
+
+def deals_with_quarantine(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Typed deals of the lines; bad records are written to ``out_dir/quarantine``."""
+    parsed = stage(parse_records(assemble_records(lines)), f"{out_dir}/_records")
+    write_table(bad_records(parsed), f"{out_dir}/quarantine")
+    return typed_deals(parsed)

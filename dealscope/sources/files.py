@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from dealscope.sources.common import NULL_TOKENS, missing_as_null
 from dealscope.sources.csv_lines import DEALS_CSV_COLUMNS, typed_deals
 
+_BAD_RECORD = "_bad_record"
+
 
 def read_source_csv(spark: SparkSession, path: str, columns: list[str],
                     null_tokens=NULL_TOKENS, multiline: bool = True) -> DataFrame:
@@ -35,26 +37,39 @@ def read_source_csv(spark: SparkSession, path: str, columns: list[str],
                         else F.lit(None).cast("string").alias(c) for c in columns])
 
 
-def read_deals_csv_files(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def _deals_csv_records(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    schema = T.StructType([T.StructField(c, T.StringType())
+                           for c in (*DEALS_CSV_COLUMNS, _BAD_RECORD)])
+    raw = (spark.read.schema(schema).option("header", "false").option("escape", '"')
+           .option("quote", '"').option("multiLine", str(multiline).lower())
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _BAD_RECORD).csv(path))
+    return raw.where(~F.col("data_source").eqNullSafe(DEALS_CSV_COLUMNS[0])).withColumn(
+        "file_name", F.input_file_name())
+
+
+def read_deals_csv_files(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Merged 12-column deals CSV files, bound by position, header lines
     skipped wherever they occur, values typed as in ``read_deals_csv``.
+    Records with another field count are left to ``bad_deals_csv_records``.
 
     ``multiline`` honours quoted line breaks at the price of reading each
-    file in one task; it is off by default so large files split.
+    file in one task; turn it off for large files without such breaks.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in DEALS_CSV_COLUMNS])
-    raw = (spark.read.schema(schema).option("header", "false").option("escape", '"')
-           .option("quote", '"').option("multiLine", str(multiline).lower())
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .option("mode", "PERMISSIVE").csv(path))
-    rows = raw.where(~F.col("data_source").eqNullSafe(DEALS_CSV_COLUMNS[0]))
-    as_fields = rows.select(F.input_file_name().alias("file_name"),
-                            F.lit(None).cast("int").alias("first_line_no"),
-                            F.array(*DEALS_CSV_COLUMNS).alias("fields"),
-                            F.lit(len(DEALS_CSV_COLUMNS)).alias("n_fields"))
+    rows = _deals_csv_records(spark, path, multiline)
+    as_fields = rows.select("file_name", F.lit(None).cast("int").alias("first_line_no"),
+                            F.when(F.col(_BAD_RECORD).isNull(), F.array(*DEALS_CSV_COLUMNS))
+                            .alias("fields"))
     return typed_deals(as_fields).drop("first_line_no")
 
 
+def bad_deals_csv_records(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """(file_name, record) of the records whose field count is not 12."""
+    return _deals_csv_records(spark, path, multiline).select(
+        "file_name", *DEALS_CSV_COLUMNS, F.col(_BAD_RECORD).alias("record")).where(
+        "record IS NOT NULL").select("file_name", "record")
+
+
 def scan_result_folders(spark: SparkSession, root: str, prefix: str = "output-") -> DataFrame:
     """Lines of the part files of result folders under ``root`` whose name
     starts with ``prefix``: (folder, part_file, filter_type, line)."""

@@ -101,7 +101,7 @@ def test_export_round_trip(spark, tmp_path):
     lines = files.select("file_name", F.posexplode(F.split("value", "\n")).alias("i", "line")).select(
         "file_name", (F.col("i") + 1).alias("line_no"), "line")
     cols = [c for c in SNAPSHOT_COLUMNS]
-    back = typed_deals(parse_records(assemble_records(lines), cols), cols).select(*cols)
+    back = typed_deals(parse_records(assemble_records(lines, columns=cols)), cols).select(*cols)
     want = deals.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
                           if dict(deals.dtypes)[c] == "string" else F.col(c) for c in cols])
     back = back.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))

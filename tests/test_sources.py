@@ -11,7 +11,8 @@ from dealscope.plans import deals_table as dt
 from dealscope.plans import refresh
 from dealscope.session import tables
 from dealscope.sources import api, extract, listings, results
-from dealscope.sources.csv_lines import DEALS_CSV_COLUMNS, assemble_records, parse_records
+from dealscope.sources.csv_lines import (DEALS_CSV_COLUMNS, assemble_records, bad_records,
+                                         parse_records, typed_deals)
 from tests.brute import python_amount, python_bin
 from tests.conftest import assert_matches_sql, data_dir, rows_of
 
@@ -305,20 +306,31 @@ def test_csv_count_jobs_brute_force(spark, folder):
     assert got == want
 
 
-def test_stray_quote_record_is_bounded(spark):
+def test_stray_quote_record_is_counted_but_not_put_together(spark):
     # Made-up CSV lines: a stray quote opens a field that never closes.
     header = ",".join(DEALS_CSV_COLUMNS)
     good = "api_feed,TV,TV,Acme,$1,$2,False,4.0,3.0,,,desc"
-    rows = [("f.csv", 1, header), ("f.csv", 2, good), ("f.csv", 3, 'api_feed,"broken,x')]
-    rows += [("f.csv", 4 + i, good) for i in range(30)]
+    rows = [("f.csv", 1, header), ("f.csv", 2, good), ("f.csv", 3, "a,b"),
+            ("f.csv", 4, 'api_feed,"broken,x')]
+    rows += [("f.csv", 5 + i, good) for i in range(30)]
     lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
-    records = assemble_records(lines, chunk_lines=7, max_record_lines=5)
+    records = assemble_records(lines, chunk_lines=7)
     parsed = parse_records(records)
-    from dealscope.sources.csv_lines import bad_field_counts, typed_deals
     assert typed_deals(parsed).count() == 1
-    bad = bad_field_counts(parsed).collect()
-    assert [(r.line_no, r.reason) for r in bad] == [(3, "record_too_long")]
-    assert records.where("first_line_no = 3").first().n_lines == 31
+    assert sorted((r.line_no, r.n_fields, r.reason) for r in bad_records(parsed).collect()) == [
+        (3, 2, "field_count"), (4, 2, "open_quote")]
+    broken = records.where("first_line_no = 4").first()
+    assert (broken.n_lines, broken.record) == (31, None)
+
+
+def test_record_of_many_lines_is_whole(spark):
+    # Made-up CSV lines: one description of 20,000 lines, with commas.
+    start = 'api_feed,TV,TV,Acme,$1,$2,False,4.0,3.0,,,"first'
+    rows = [("f.csv", 1, start), *[("f.csv", i, f"line, {i}") for i in range(2, 20_001)],
+            ("f.csv", 20_001, 'last"')]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    deal = typed_deals(parse_records(assemble_records(lines, chunk_lines=999))).collect()
+    assert [d.description.count("\n") for d in deal] == [20_000]
 
 
 def _py_bin(text):
