@@ -1,7 +1,7 @@
 """Command-line entry for the scheduled jobs, for use with spark-submit.
 
     spark-submit --py-files dealscope.zip -m dealscope refresh-reports DATA_DIR OUT_ROOT
-    python -m dealscope count DATA_DIR brand
+    python -m dealscope count DATA_DIR brand OUT_PATH
 
 ``DATA_DIR`` holds the stored tables as ``<name>.parquet``.
 """
@@ -27,8 +27,8 @@ def _parser() -> argparse.ArgumentParser:
     i.add_argument("--dates-per-commit", type=int, default=None)
     e = sub.add_parser("export-csv", help="deals as header-led CSV files")
     e.add_argument("data_dir"), e.add_argument("out_path")
-    c = sub.add_parser("count", help="print deals per value of a column")
-    c.add_argument("data_dir"), c.add_argument("column")
+    c = sub.add_parser("count", help="deals per value of a column, as CSV files")
+    c.add_argument("data_dir"), c.add_argument("column"), c.add_argument("out_path")
     return p
 
 
@@ -46,5 +46,6 @@ def main(argv: list[str] | None = None) -> int:
         exports.export_deals_csv(aggregates.read_deals(spark, args.data_dir), args.out_path)
     elif args.command == "count":
         deals = aggregates.read_deals(spark, args.data_dir)
-        aggregates.count_by(deals, args.column).orderBy("name").show(1000, truncate=False)
+        exports.write_table_csv(aggregates.count_by(deals, args.column).orderBy("name"),
+                                args.out_path)
     return 0

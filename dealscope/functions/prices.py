@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # Optional sign, digits, optional point and digits; \z so a trailing newline fails.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 AMOUNT_TYPE = "decimal(18,3)"
-_WORK_TYPE = "decimal(30,8)"
+_WORK_TYPE = "decimal(34,16)"
 
 
 def _plain_number(text: Column) -> Column:
@@ -68,7 +68,7 @@ def duckdb_amount(col: str) -> str:
         f"CAST(round(CASE WHEN {s} LIKE '%-%' THEN "
         f"CASE WHEN len(string_split({s}, ' - ')) >= 2 AND regexp_full_match({p0}, {num}) "
         f"AND regexp_full_match({p1}, {num}) THEN "
-        f"(CAST({p0} AS DECIMAL(30,8)) + CAST({p1} AS DECIMAL(30,8))) * 0.5 END "
-        f"WHEN {s} IS NULL OR {s} = '' THEN CAST(0 AS DECIMAL(30,8)) "
-        f"WHEN regexp_full_match({one}, {num}) THEN CAST({one} AS DECIMAL(30,8)) END, 3) "
+        f"(CAST({p0} AS DECIMAL(34,16)) + CAST({p1} AS DECIMAL(34,16))) * 0.5 END "
+        f"WHEN {s} IS NULL OR {s} = '' THEN CAST(0 AS DECIMAL(34,16)) "
+        f"WHEN regexp_full_match({one}, {num}) THEN CAST({one} AS DECIMAL(34,16)) END, 3) "
         f"AS DECIMAL(18,3))")

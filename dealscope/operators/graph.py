@@ -6,7 +6,8 @@ is a group-by for every node's smallest neighbour and a join back to the
 edges, so a node with many neighbours costs one partial aggregate per task,
 never a pair per neighbour.  Rounds repeat until the edge set stops
 changing; each round is checkpointed to the shared checkpoint folder to keep
-the plan short.  At the end every component is a star around its smallest
+the plan short.  Aggregates are checkpointed before they are joined back, so
+that adaptive execution can split the join at a node with very many edges.  At the end every component is a star around its smallest
 node, which becomes the component label.
 """
 
@@ -28,7 +29,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node around u."""
     both = _both_ways(edges)
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")).checkpoint()
     return (both.join(low, "u").where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
@@ -36,7 +37,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
     down = (_both_ways(edges).where(F.col("v") < F.col("u")))
-    low = down.groupBy("u").agg(F.min("v").alias("m"))
+    low = down.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     joined = down.join(low, "u")
     out = (joined.select(F.col("v").alias("u"), F.col("m").alias("v"))
            .unionByName(low.select("u", F.col("m").alias("v"))))
@@ -84,25 +85,27 @@ def brand_title_components(deals: DataFrame) -> DataFrame:
     shared_dir(deals.sparkSession)
     pairs = (deals.where(F.col("brand").isNotNull() & (F.col("brand") != ""))
              .select("brand", "title").distinct().checkpoint())
-    hub = pairs.groupBy("title").agg(F.min("brand").alias("hub"))
+    hub = pairs.groupBy("title").agg(F.min("brand").alias("hub")).checkpoint()
     stars = (pairs.join(hub, "title").where(F.col("brand") != F.col("hub"))
              .select(F.col("brand").alias("u"), F.col("hub").alias("v")))
     linked = connected_components(stars)
     brands = pairs.select("brand").distinct()
     comps = (brands.join(linked, brands["brand"] == linked["node"], "left")
              .select("brand", F.coalesce("component", "brand").alias("component")).checkpoint())
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    sizes = comps.groupBy("component").agg(
+        F.count(F.lit(1)).alias("component_size")).checkpoint()
     return comps.join(sizes, "component").select("brand", "component", "component_size")
 
 
 def title_key(title) -> F.Column:
     """Match key of a title: trademark signs dropped, NFKC, lower case, inch
-    notations unified, then the alphanumeric tokens joined by single spaces."""
+    notations unified, then the runs of letters and digits of any script joined
+    by single spaces."""
     stripped = F.regexp_replace(title, "[™®©℠]", "")
     folded = fold_text(stripped)
     inches = F.regexp_replace(folded, r"(\d)\s*(?:\"|''|”|″|-?\s*inch(?:es)?\b|\s*in\.)",
                               "$1 in ")
-    return F.array_join(F.regexp_extract_all(inches, F.lit(r"([a-z0-9]+(?:\.[0-9]+)?)"), 1), " ")
+    return F.array_join(F.regexp_extract_all(inches, F.lit(r"([\p{L}\p{M}\p{N}]+(?:\.[0-9]+)?)"), 1), " ")
 
 
 def near_duplicate_titles(deals: DataFrame) -> DataFrame:
@@ -121,7 +124,7 @@ def near_duplicate_titles(deals: DataFrame) -> DataFrame:
     keyed = titles.withColumn("cluster_key", title_key(F.col("title"))).checkpoint()
     clusters = keyed.groupBy("cluster_key").agg(
         F.min_by("title", F.struct(-F.col("rows"), F.col("title"))).alias("canonical_title"),
-        F.count(F.lit(1)).alias("cluster_titles"), F.sum("rows").alias("cluster_rows"))
+        F.count(F.lit(1)).alias("cluster_titles"), F.sum("rows").alias("cluster_rows")).checkpoint()
     return (keyed.join(clusters, "cluster_key")
             .select("title", "cluster_key", "canonical_title", "cluster_titles", "cluster_rows",
                     "rows"))

@@ -49,13 +49,14 @@ def repeated_bodies(responses: DataFrame) -> DataFrame:
 
     Bodies are read once: their digests, with the ids and times, are
     checkpointed, and both the first-per-body aggregate and the join back
-    read that small table.
+    read that small table.  The aggregate is checkpointed too, so that adaptive
+    execution can split the join at a body repeated very often.
     """
     shared_dir(responses.sparkSession)
     keyed = body_key(responses).select("response_id", "ingested_at", "_digest",
                                        "_len").checkpoint()
     first = keyed.groupBy("_digest", "_len").agg(
-        F.min(F.struct("ingested_at", "response_id")).alias("_first"))
+        F.min(F.struct("ingested_at", "response_id")).alias("_first")).checkpoint()
     return (keyed.join(first, ["_digest", "_len"])
             .where(F.col("response_id") != F.col("_first.response_id"))
             .select("response_id", F.col("_first.response_id").alias("first_response_id")))

@@ -13,17 +13,19 @@ from dealscope.functions import group_key
 from dealscope.operators.aggregates import read_deals
 from dealscope.operators.analytics import SNAPSHOT_COLUMNS, discount_rows
 
-# HLL sketch size: 2^14 registers, about 0.8% standard error; small
-# cardinalities are counted exactly before the sketch switches to registers.
-HLL_LG_K = 14
 # Rank accuracy of percentile_approx: rank error at most n / accuracy (0.1% of n).
 PERCENTILE_ACCURACY = 1_000
 
 
 def approx_distinct_titles_by_brand(deals: DataFrame) -> DataFrame:
-    """Estimated distinct titles per brand from a mergeable HLL sketch."""
+    """Distinct titles per brand.
+
+    A sketch misses exact counts already below 100 titles.  Counting is exact
+    at the price of one shuffle of distinct (brand, title) pairs, which also
+    spreads a hot brand over all tasks.
+    """
     return (deals.groupBy(group_key("brand").alias("brand"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("title", HLL_LG_K)).alias("approx_titles")))
+            .agg(F.count_distinct("title").alias("approx_titles")))
 
 
 def approx_discount_quantiles(deals: DataFrame) -> DataFrame:
@@ -53,12 +55,19 @@ def stratified_deal_sample(deals: DataFrame, fraction: float | dict = 0.01,
 
     A single ``fraction`` samples every row independently with that
     probability, which keeps each source's share; a dict gives one fraction
-    per source (sources not named are not sampled).  The same seed and the
-    same input files give the same sample.
+    per source (sources not named are not sampled).  A row is chosen by a hash
+    of the seed and its place in the stored files, so ``deals`` must come
+    straight from Parquet files; how Spark splits them does not matter, and
+    equal rows are chosen independently.
     """
     if isinstance(fraction, dict):
-        return deals.sampleBy("data_source", fraction, seed)
-    return deals.sample(withReplacement=False, fraction=fraction, seed=seed)
+        chosen = F.lit(0.0)
+        for source, share in fraction.items():
+            chosen = F.when(F.col("data_source") == source, F.lit(float(share))).otherwise(chosen)
+    else:
+        chosen = F.lit(float(fraction))
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return deals.where(F.pmod(draw, F.lit(1 << 53)) / float(1 << 53) < chosen)
 
 
 def approx_distinct_titles_by_brand_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,11 +45,23 @@ def write_table_csv(df: DataFrame, path: str) -> None:
         .options(**CSV_OPTIONS).csv(path)
 
 
+def csv_record(columns: list[str]) -> Column:
+    """Text columns as one CSV record, quoted as the CSV writer quotes them."""
+    def field(name):
+        text = F.coalesce(F.col(name), F.lit(""))
+        return F.when(text.rlike('[,"\\r\\n]'), F.concat(
+            F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+    return F.concat_ws(",", *[field(c) for c in columns])
+
+
 def export_deals_csv(deals: DataFrame, path: str) -> DataFrame:
     """Write the deals as CSV files with a header, replacing earlier output,
-    and return the written physical lines."""
+    and return one header row and one record per deal (column ``line``)."""
     write_table_csv(deals, path)
-    return deals.sparkSession.read.text(path).withColumnRenamed("value", "line")
+    texts = deals.select(*[field_text(F.col(f.name), f.dataType).alias(f.name)
+                           for f in deals.schema.fields])
+    header = deals.sparkSession.range(1).select(F.lit(",".join(deals.columns)).alias("line"))
+    return header.unionByName(texts.select(csv_record(deals.columns).alias("line")))
 
 
 def export_deals_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,14 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealscope.operators import products, reports
 from dealscope.operators.aggregates import read_deals
-from dealscope.plans.outputs import write_table
+from dealscope.plans.outputs import read_if_present, write_table
 from dealscope.session import new_run_dir
 
 _COMMIT = T.StructType([T.StructField("version", T.LongType()),
@@ -39,10 +38,9 @@ class CommitLog:
 
     def committed(self) -> tuple[int, set]:
         """(latest committed version, committed dates); (0, set()) when none."""
-        try:
-            rows = self.spark.read.schema(_COMMIT).json(f"{self.root}/_commits/*").collect()
-        except AnalysisException:
-            return 0, set()
+        log = read_if_present(
+            lambda: self.spark.read.schema(_COMMIT).json(f"{self.root}/_commits/*"))
+        rows = log.collect() if log is not None else []
         if not rows:
             return 0, set()
         return max(r.version for r in rows), {r.snapshot_date for r in rows}
@@ -64,7 +62,9 @@ def run_incremental(deals: DataFrame, root: str,
     ``merge`` folds it into the stored state.  ``dates`` limits the run to the
     dates that have arrived (default: all dates in ``deals``);
     ``dates_per_commit`` splits the pending dates into several commits.
-    Returns the latest committed state.
+    ``after_commit`` gets every committed state, and at the start the one of the
+    last run, which may have stopped before passing it on.  Returns the latest
+    committed state.
     """
     spark = deals.sparkSession
     log = CommitLog(spark, root)
@@ -73,6 +73,8 @@ def run_incremental(deals: DataFrame, root: str,
         dates = [r[0] for r in deals.select("snapshot_date").distinct().collect()]
     pending = sorted(d for d in set(dates) if d not in done)
     state = spark.read.parquet(log.state_path(version)) if version else None
+    if state is not None and after_commit is not None:
+        after_commit(state)
     step = dates_per_commit or max(len(pending), 1)
     for i in range(0, len(pending), step):
         chunk = pending[i:i + step]

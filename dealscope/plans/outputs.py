@@ -7,6 +7,9 @@ rather than a plan that would recompute the work.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 
@@ -28,3 +31,14 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     """Materialise an intermediate result once so several outputs can be
     derived from it without repeating the work; also cuts the lineage."""
     return write_table(df, path)
+
+
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None when its path doesn't exist yet.  Any other
+    error stops the job, so a storage fault never passes for an empty past."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -65,3 +65,11 @@ def test_title_clusters(spark):
     assert got['Acme 55" TV M2'][1] == 1
     canon = {r.title: r.canonical_title for r in graph.near_duplicate_titles(df).collect()}
     assert canon["  halvora  wireless headphones "] == "Halvora Wireless Headphones"
+
+
+def test_title_keys_keep_letters_of_every_script(spark):
+    # Made-up titles.
+    titles = [("Ōkura TV",), ("Kura TV",), ("テレビ",), ("电视",), ("ŌKURA  tv",)]
+    got = {r.title: r.cluster_titles for r in graph.near_duplicate_titles(
+        spark.createDataFrame(titles, "title string")).collect()}
+    assert got == {"Ōkura TV": 2, "ŌKURA  tv": 2, "Kura TV": 1, "テレビ": 1, "电视": 1}
