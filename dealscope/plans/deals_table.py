@@ -10,7 +10,7 @@ their reason.  Everything before the writes is narrow: no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.functions import product_type
@@ -41,6 +41,14 @@ def conform_api_deals(api_deals: DataFrame, source: str = API_SOURCE) -> DataFra
         "description")
 
 
+def json_text_array(items: Column) -> Column:
+    """Texts as a compact array in which only quotes and backslashes are escaped."""
+    def quoted(item):
+        escaped = F.replace(F.replace(item, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
+        return F.coalesce(F.concat(F.lit('"'), escaped, F.lit('"')), F.lit("null"))
+    return F.concat(F.lit("["), F.array_join(F.transform(items, quoted), ","), F.lit("]"))
+
+
 def conform_web_deals(web_listings: DataFrame, source: str = WEB_SOURCE) -> DataFrame:
     """Sale listings to the common deal columns; highlights become compact
     JSON array text and the deal times are null."""
@@ -52,7 +60,7 @@ def conform_web_deals(web_listings: DataFrame, source: str = WEB_SOURCE) -> Data
         F.col("amount_of_ratings").alias("amount_rating"),
         F.lit(None).cast("timestamp").alias("deal_start"),
         F.lit(None).cast("timestamp").alias("deal_end"),
-        F.to_json("product_highlights").alias("description"))
+        json_text_array(F.col("product_highlights")).alias("description"))
 
 
 def merge_deals(*conformed: DataFrame) -> DataFrame:

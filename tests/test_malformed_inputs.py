@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dealscope.operators.aggregates import avg_price_diff
 from dealscope.functions.prices import price_amount
 from dealscope.operators.analytics import python_list_items
+from dealscope.plans.deals_table import json_text_array
 from dealscope.plans.exports import export_deals_csv
 from dealscope.sources.api import is_json_object
 from dealscope.sources.csv_lines import split_fields
@@ -56,3 +57,9 @@ def test_export_returns_one_header_and_one_row_per_deal(spark, tmp_path):
                                  "title string, multi boolean").repartition(3)
     lines = [r.line for r in export_deals_csv(rows, str(tmp_path / "csv")).collect()]
     assert sorted(lines) == sorted(["title,multi", '"a\nb",True', '"say ""x"", y",', ",False"])
+
+
+def test_highlight_text_escapes_quotes_and_backslashes_only(spark):
+    rows = spark.createDataFrame([(['4K "HDR"', "a\\b", "x\ty"],), ([],), (None,)], "h array<string>")
+    assert [r[0] for r in rows.select(json_text_array(F.col("h"))).collect()] == [
+        '["4K \\"HDR\\"","a\\\\b","x\ty"]', "[]", None]
