@@ -71,7 +71,7 @@ def stratified_deal_sample(deals: DataFrame, fraction: float | dict = 0.01,
 
 
 def approx_distinct_titles_by_brand_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct titles per brand."""
+    """Distinct titles per brand."""
     return approx_distinct_titles_by_brand(read_deals(spark, data_dir))
 
 
