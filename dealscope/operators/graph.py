@@ -13,13 +13,18 @@ node, which becomes the component label.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.functions.text import fold_text
 from dealscope.operators.aggregates import read_deals
 from dealscope.session import shared_dir
 
+# Wording variants of a title: the share of words in common, and the MinHash bands
+# of two values that find them (one variant in 1,000 at that share is missed).
+SHARED_WORDS = 0.75
+TITLE_BANDS = 8
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"),
@@ -108,20 +113,51 @@ def title_key(title) -> F.Column:
     return F.array_join(F.regexp_extract_all(inches, F.lit(r"([\p{L}\p{M}\p{N}]+(?:\.[0-9]+)?)"), 1), " ")
 
 
+def _same_product(keys: DataFrame) -> DataFrame:
+    """Pairs (u, v) of title keys that differ in a few words only.
+
+    Both have the same first word, which names the maker, the same words with
+    digits, which name sizes and models, and ``SHARED_WORDS`` of all their words in
+    common.  MinHash bands bring likely pairs together; each band compares its keys
+    with one of them, so no band forms all pairs.
+    """
+    words = F.array_distinct(F.split("cluster_key", " "))
+    digits = F.array_sort(F.filter(words, lambda w: w.rlike(r"\p{N}")))
+
+    def lowest(seed: Column) -> Column:
+        return F.array_min(F.transform("words", lambda w: F.xxhash64(seed, w)))
+
+    banded = (keys.select("cluster_key", words.alias("words"), digits.alias("digits"))
+              .select("cluster_key", "words", F.explode(F.transform(
+                  F.sequence(F.lit(1), F.lit(TITLE_BANDS)), lambda band: F.xxhash64(
+                      band, F.get("words", 0), "digits", lowest(band), lowest(-band)))).alias("band")))
+    hubs = (banded.groupBy("band")
+            .agg(F.min_by(F.struct("cluster_key", "words"), F.xxhash64("band", "cluster_key"))
+                 .alias("hub"), F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > 1).checkpoint())
+    shared = (F.size(F.array_intersect("words", "hub.words"))
+              / F.size(F.array_union("words", "hub.words")))
+    return (banded.join(hubs, "band")
+            .where((F.col("cluster_key") != F.col("hub.cluster_key")) & (shared >= SHARED_WORDS))
+            .select(F.col("cluster_key").alias("u"), F.col("hub.cluster_key").alias("v")))
+
+
 def near_duplicate_titles(deals: DataFrame) -> DataFrame:
     """Clusters of titles naming the same product apart from case, spacing,
-    trademark signs, punctuation and inch notation.
+    trademark signs, punctuation, inch notation, word order and a few words.
 
     One row per distinct title: its cluster key, the cluster's canonical
     title (its most frequent spelling; ties go to the smallest in byte order),
     the number of distinct titles and of deal rows in the cluster, and the
-    title's own rows.  Keys
-    come from distinct titles (one Python fold per title) and clusters are a
-    plain group-by on the key, so no pairs of titles are ever formed.
+    title's own rows.  The cluster key is the smallest match key among its titles.
     """
     shared_dir(deals.sparkSession)
     titles = deals.groupBy("title").agg(F.count(F.lit(1)).alias("rows"))
     keyed = titles.withColumn("cluster_key", title_key(F.col("title"))).checkpoint()
+    linked = connected_components(_same_product(keyed.select("cluster_key").distinct()))
+    keyed = (keyed.join(linked, F.col("cluster_key") == F.col("node"), "left")
+             .select("title", F.coalesce("component", "cluster_key").alias("cluster_key"), "rows")
+             .checkpoint())
     clusters = keyed.groupBy("cluster_key").agg(
         F.min_by("title", F.struct(-F.col("rows"), F.col("title"))).alias("canonical_title"),
         F.count(F.lit(1)).alias("cluster_titles"), F.sum("rows").alias("cluster_rows")).checkpoint()
@@ -136,5 +172,5 @@ def brand_title_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal titles clustered by their match key."""
+    """Deal titles clustered by the product they name."""
     return near_duplicate_titles(read_deals(spark, data_dir))

@@ -73,3 +73,15 @@ def test_title_keys_keep_letters_of_every_script(spark):
     got = {r.title: r.cluster_titles for r in graph.near_duplicate_titles(
         spark.createDataFrame(titles, "title string")).collect()}
     assert got == {"Ōkura TV": 2, "ŌKURA  tv": 2, "Kura TV": 1, "テレビ": 1, "电视": 1}
+
+
+def test_reworded_titles_join_their_cluster(spark):
+    # Made-up titles: the first three name one product, the others differ in maker, size or kind.
+    same = ["Halvora Wireless Over Ear Headphones", "Halvora Over-Ear Headphones, Wireless",
+            "Halvora Wireless Over Ear Headphones Black"]
+    apart = ["Miix Wireless Over Ear Headphones", 'Acme 55" QLED Google TV', 'Acme 65" QLED Google TV',
+             "Halvora Wireless Speaker"]
+    got = {r.title: (r.canonical_title, r.cluster_titles) for r in graph.near_duplicate_titles(
+        spark.createDataFrame([(t,) for t in same + apart], "title string")).collect()}
+    assert {got[t] for t in same} == {(min(same), 3)}
+    assert all(got[t] == (t, 1) for t in apart)
