@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealscope.operators import products, reports
-from dealscope.operators.aggregates import read_deals
+from dealscope.operators.aggregates import read_deals, sum_by_key
 from dealscope.plans.outputs import read_if_present, write_table
 from dealscope.session import new_run_dir
 
@@ -93,8 +93,7 @@ def merge_counts(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Add batch counts to running (filter_type, name, count) totals."""
     if state is None:
         return batch
-    return (state.unionByName(batch).groupBy("filter_type", "name")
-            .agg(F.sum("count").cast("bigint").alias("count")))
+    return sum_by_key(state.unionByName(batch), ["filter_type", "name"], "count", "count")
 
 
 def incremental_count_refresh(spark: SparkSession, data_dir: str, root: str | None = None,

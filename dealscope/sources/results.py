@@ -34,16 +34,15 @@ def _first_tab_split(line: Column) -> tuple[Column, Column, Column]:
     return has_tab, key, value
 
 
-def _count_value(text: Column) -> Column:
-    number = F.trim(text).try_cast("double")
+def _whole(number: Column) -> Column:
     return F.when(F.abs(number) < 9.2e18, number.cast("bigint"))
 
 
-def read_kv_results(lines: DataFrame) -> DataFrame:
-    """'name<TAB>value' lines to (name, value): the name exactly, the value
+def read_kv_results(lines: DataFrame, *keep: str) -> DataFrame:
+    """'name<TAB>value' lines to (*keep, name, value): the name exactly, the value
     trimmed and read as a double; lines without a tab are left out."""
     has_tab, key, value = _first_tab_split(F.col("line"))
-    return lines.where(has_tab).select(key.alias("name"),
+    return lines.where(has_tab).select(*keep, key.alias("name"),
                                        F.trim(value).try_cast("double").alias("value"))
 
 
@@ -51,10 +50,9 @@ def read_count_results(lines: DataFrame, prefix: str = "output-count") -> DataFr
     """Count result lines to (line_id, run_id, filter_type, name, count);
     the count is read as a number and truncated.  Lines without a tab are
     left out (see ``bad_result_lines``)."""
-    scanned = scan_result_dirs(lines, prefix)
-    has_tab, key, value = _first_tab_split(F.col("line"))
-    return scanned.where(has_tab).select("line_id", "run_id", "filter_type",
-                                         key.alias("name"), _count_value(value).alias("count"))
+    found = read_kv_results(scan_result_dirs(lines, prefix), "line_id", "run_id", "filter_type")
+    return found.select("line_id", "run_id", "filter_type", "name",
+                        _whole(F.col("value")).alias("count"))
 
 
 def read_rating_results(lines: DataFrame, prefix: str = "output-rating") -> DataFrame:
@@ -69,15 +67,13 @@ def read_rating_results(lines: DataFrame, prefix: str = "output-rating") -> Data
                     F.substring(key, F.lit(1), colon - 1).alias("name"),
                     F.trim(F.substring(key, colon + 1, F.lit(1 << 30))).try_cast("double")
                     .alias("rating"),
-                    _count_value(value).alias("rating_count")))
+                    _whole(F.trim(value).try_cast("double")).alias("rating_count")))
 
 
 def read_pricediff_results(lines: DataFrame, prefix: str = "output-pricediffavg") -> DataFrame:
     """Mean price difference lines to (line_id, run_id, datasource, pricediffavg)."""
-    scanned = scan_result_dirs(lines, prefix)
-    has_tab, key, value = _first_tab_split(F.col("line"))
-    return scanned.where(has_tab).select("line_id", "run_id", key.alias("datasource"),
-                                         F.trim(value).try_cast("double").alias("pricediffavg"))
+    found = read_kv_results(scan_result_dirs(lines, prefix), "line_id", "run_id")
+    return found.withColumnsRenamed({"name": "datasource", "value": "pricediffavg"})
 
 
 def bad_result_lines(lines: DataFrame, prefix: str, need_colon: bool) -> DataFrame:
