@@ -1,8 +1,8 @@
 """Deal analytics over the deal snapshots table.
 
 Grouped reports are one scan, a partial aggregate and one exchange.  Rankings
-never sort a whole data source in one task: top-k rows come from per-bucket
-candidates, and ranks of frequent titles come from a small table of
+never sort a whole data source in one task: top-k rows are those that reach the
+k-th largest value, and ranks of frequent titles come from a small table of
 count-of-counts.  Scalars that steer a query (the hottest brand) are computed
 first as a one-row aggregate.
 """
@@ -17,7 +17,8 @@ from dealscope.functions import (group_key, keyword_table, price_amount, price_i
 from dealscope.functions.classify import duckdb_product_type
 from dealscope.functions.prices import duckdb_amount
 from dealscope.operators.aggregates import read_deals
-from dealscope.session import shared_dir
+from dealscope.plans.outputs import stage
+from dealscope.session import new_run_dir, shared_dir
 
 SNAPSHOT_COLUMNS = ("snapshot_date", "data_source", "title", "brand", "deal_price", "list_price",
                     "multi_item_t_f", "avg_rating", "amount_rating", "deal_start", "deal_end",
@@ -31,10 +32,6 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
 
 
-def _buckets(spark: SparkSession) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-
-
 # Discounts ------------------------------------------------------------------------------
 
 def discount_pct(deal_amount: Column, list_amount: Column) -> Column:
@@ -77,30 +74,27 @@ def weekly_discount_trend(deals: DataFrame) -> DataFrame:
             .where(F.col("deals") > 0))
 
 
-def top_discounts_per_source(deals: DataFrame, k: int = 10, buckets: int | None = None) -> DataFrame:
+def top_discounts_per_source(deals: DataFrame, k: int = 10) -> DataFrame:
     """The k largest price differences per source after collapsing identical
     rows; ties share a rank, so a source may return more than k rows.
 
-    Rows are hashed into buckets within each source and each bucket keeps its
-    own top k by rank; every row with a global rank up to k survives that
-    step, so the final per-source ranking only sees a few candidates.
+    A first pass over prices alone finds each source's k-th largest difference.
+    Only rows that reach it are read in full, collapsed and ranked.
     """
-    buckets = buckets or _buckets(deals.sparkSession)
     diff = price_amount("list_price") - price_amount("deal_price")
-    bucket = F.pmod(F.xxhash64(*SNAPSHOT_COLUMNS), F.lit(buckets))
-    # Copies collapse map-side first (a row repeated a third of the time costs
-    # one row per task); only the distinct rows are shuffled to their bucket.
-    rows = (deals.select(*SNAPSHOT_COLUMNS, diff.alias("price_diff"))
-            .where(F.col("price_diff").isNotNull() & price_is_present("list_price"))
-            .dropDuplicates(list(SNAPSHOT_COLUMNS))
-            .withColumn("_bucket", bucket)
-            # Columns needed only for row identity (description can be long) stop here.
-            .select("data_source", "snapshot_date", "title", "brand", "deal_price", "list_price",
-                    "price_diff", "_bucket"))
-    in_bucket = Window.partitionBy("data_source", "_bucket").orderBy(F.desc("price_diff"))
-    candidates = rows.withColumn("_r", F.rank().over(in_bucket)).where(F.col("_r") <= k)
+    counted = diff.isNotNull() & price_is_present("list_price")
+    best = Window.partitionBy("source").orderBy(F.desc("price_diff"))
+    floors = stage(deals.where(counted)
+                   .select(F.col("data_source").alias("source"), diff.alias("price_diff")).distinct()
+                   .withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k)
+                   .groupBy("source").agg(F.min("price_diff").alias("floor")),
+                   f"{new_run_dir(deals.sparkSession, 'top-discounts')}/floors")
+    rows = (deals.where(counted).select(*SNAPSHOT_COLUMNS, diff.alias("price_diff"))
+            .join(floors, F.col("data_source").eqNullSafe(F.col("source")))
+            .where(F.col("price_diff") >= F.col("floor"))
+            .dropDuplicates(list(SNAPSHOT_COLUMNS)))
     in_source = Window.partitionBy("data_source").orderBy(F.desc("price_diff"))
-    return (candidates.withColumn("rank", F.rank().over(in_source)).where(F.col("rank") <= k)
+    return (rows.withColumn("rank", F.rank().over(in_source)).where(F.col("rank") <= k)
             .select("data_source", "rank", "snapshot_date", "title", "brand", "deal_price",
                     "list_price", "price_diff"))
 
@@ -197,15 +191,25 @@ def daily_deal_counts(deals: DataFrame) -> DataFrame:
 
 
 def active_api_deals_by_day(deals: DataFrame, source: str = "api_feed") -> DataFrame:
-    """Distinct deals whose [start, end) interval overlaps each UTC day."""
+    """Distinct deals whose [start, end) interval overlaps each UTC day.
+
+    A deal adds one on its first day and takes it back after its last one, so it
+    costs two rows however long it runs.  The running sum sees one row per day.
+    """
     s, e = F.col("deal_start"), F.col("deal_end")
     distinct = (deals.where((F.col("data_source") == source) & s.isNotNull() & e.isNotNull()
                             & (e > s))
                 .select("title", "brand", "deal_start", "deal_end").distinct())
     last_day = utc_day(F.timestamp_micros(F.unix_micros(e) - 1))
-    days = distinct.select(F.explode(F.sequence(utc_day(s), last_day)).alias("day"),
-                           "title", "brand", "deal_start", "deal_end")
-    return days.groupBy("day").agg(F.count(F.lit(1)).alias("active_deals"))
+    changes = (distinct.select(F.inline(F.array(
+        F.struct(utc_day(s).alias("day"), F.lit(1).alias("change")),
+        F.struct(F.date_add(last_day, 1).alias("day"), F.lit(-1).alias("change")))))
+        .groupBy("day").agg(F.sum("change").alias("change")))
+    in_order = Window.orderBy("day")
+    spans = changes.select("day", F.lead("day").over(in_order).alias("next"),
+                           F.sum("change").over(in_order).alias("active_deals"))
+    return spans.where(F.col("active_deals") > 0).select(
+        F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day"), "active_deals")
 
 
 def deal_duration_by_type(deals: DataFrame, source: str = "api_feed") -> DataFrame:

@@ -4,7 +4,7 @@ Titles are lower-cased before tokenising, so case never changes a
 prediction.  Features are hashed word unigrams and bigrams weighted by IDF;
 the model is multinomial logistic regression, trained where the data lives.
 A held-out 20% of the distinct labelled titles, chosen by a hash of the
-title and a stated seed, measures accuracy against each title's majority
+lower-cased title and a stated seed, measures accuracy against each title's majority
 label; the model and its report are saved for reuse.
 """
 
@@ -50,7 +50,7 @@ def build_pipeline() -> Pipeline:
 def split_labels(labels: DataFrame, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """(training rows, held-out titles with their majority label)."""
     rows = labels.where(F.col("product_type").isin(*LABELS)).select("title", "product_type")
-    held = F.pmod(F.xxhash64(F.lit(seed), F.col("title")), F.lit(100)) < HOLDOUT_PERCENT
+    held = F.pmod(F.xxhash64(F.lit(seed), F.lower("title")), F.lit(100)) < HOLDOUT_PERCENT
     train = rows.where(~held)
     votes = rows.where(held).groupBy("title", "product_type").agg(F.count(F.lit(1)).alias("n"))
     best = Window.partitionBy("title").orderBy(F.desc("n"), F.asc("product_type"))

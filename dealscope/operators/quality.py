@@ -50,21 +50,18 @@ QUARANTINE_CHECKS = ("deal_price_malformed", "interval_inverted", "list_price_ma
 def validate_deals(deals: DataFrame) -> DataFrame:
     """Violations per check, all ten checks listed even at zero.
 
-    One pass: rows are grouped into identical-row groups (copies collapse
-    map-side), and every row-level check is counted per group weighted by
-    its number of copies, so the duplicate check shares the only shuffle.
+    Row checks are conditional counts of one scan.  Copies are counted by a digest
+    of the description in place of the text, the one long column.
     """
     checks = check_conditions()
-    groups = duplicate_groups(deals)
-    copies = F.col("copies")
-    totals = groups.agg(
-        *[F.sum(F.when(c, copies).otherwise(0)).alias(n) for n, c in checks.items()],
-        F.sum(copies - 1).alias("duplicate_rows"))
-    names = [*checks, "duplicate_rows"]
-    return totals.select(F.inline(F.array(*[
-        F.struct(F.lit(n).alias("check_name"),
-                 F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("violations"))
-        for n in names])))
+    rows = deals.agg(*[F.count(F.when(c, 1)).alias(n) for n, c in checks.items()])
+    identity = [F.sha2("description", 256) if c == "description" else F.col(c)
+                for c in SNAPSHOT_COLUMNS]
+    copies = (deals.groupBy(*identity).agg(F.count(F.lit(1)).alias("copies"))
+              .agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("violations")))
+    return rows.select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("check_name"), F.col(n).alias("violations")) for n in checks]))
+    ).unionByName(copies.select(F.lit("duplicate_rows").alias("check_name"), "violations"))
 
 
 def with_reasons(deals: DataFrame) -> DataFrame:

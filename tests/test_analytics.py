@@ -33,13 +33,6 @@ def test_matches_reference_sql(spark, job, sql, folder):
     assert_matches_sql(job(spark, data_dir(folder)), sql, data_dir(folder))
 
 
-def test_top_discounts_independent_of_buckets(spark):
-    deals = spark.read.parquet(data_dir("odd") + "/deal_snapshots.parquet")
-    a = sorted(an.top_discounts_per_source(deals, buckets=1).collect())
-    b = sorted(an.top_discounts_per_source(deals, buckets=13).collect())
-    assert a == b
-
-
 def test_top_k_keeps_ties(spark):
     # Made-up deals: twelve tied price differences and one larger.
     rows = [("s", f"t{i}", "$1.00", "$3.00") for i in range(12)] + [("s", "big", "$1", "$9")]
@@ -48,7 +41,7 @@ def test_top_k_keeps_ties(spark):
     for c in an.SNAPSHOT_COLUMNS:
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("string"))
-    out = an.top_discounts_per_source(df.select(*an.SNAPSHOT_COLUMNS), k=3, buckets=4).collect()
+    out = an.top_discounts_per_source(df.select(*an.SNAPSHOT_COLUMNS), k=3).collect()
     assert len(out) == 13 and sorted({r["rank"] for r in out}) == [1, 2]
 
 
@@ -62,6 +55,21 @@ def test_highlight_list_parsing(spark):
     assert got == {"4K UHD": (1, 2), "HDR10": (1, 1), "Kid's": (1, 1), "x": (1, 1)}
 
 
+def test_active_days_with_a_gap_and_a_far_end(spark):
+    # Made-up deals: two overlap, a third comes after a gap, a fourth ends a century later.
+    ts = dt.datetime
+    rows = [("api_feed", "a", ts(2026, 1, 1, 5), ts(2026, 1, 2, 5)),
+            ("api_feed", "b", ts(2026, 1, 2, 1), ts(2026, 1, 2, 2)),
+            ("api_feed", "c", ts(2026, 1, 5, 0), ts(2026, 1, 6, 0)),
+            ("api_feed", "d", ts(2026, 2, 1, 0), ts(2126, 2, 1, 0))]
+    df = spark.createDataFrame(rows, "data_source string, title string, deal_start timestamp, "
+                               "deal_end timestamp").withColumn("brand", F.lit(None).cast("string"))
+    got = sorted(tuple(r) for r in an.active_api_deals_by_day(df).collect())
+    assert got[:4] == [(dt.date(2026, 1, 1), 1), (dt.date(2026, 1, 2), 2),
+                       (dt.date(2026, 1, 5), 1), (dt.date(2026, 2, 1), 1)]
+    assert got[-1] == (dt.date(2126, 1, 31), 1) and len(got) == 3 + 36524
+
+
 def test_active_days_end_exclusive(spark):
     # Made-up repeated deal ending exactly at midnight.
     ts = dt.datetime

@@ -25,3 +25,11 @@ def test_classifier(spark, tmp_path):
     cases = spark.createDataFrame([("Acme 55\" Smart TV",), ("ACME 55\" SMART TV",),
                                    ("acme 55\" smart tv",)], "title string")
     assert learning.predict(model, cases).select("predicted").distinct().count() == 1
+
+
+def test_case_variants_stay_on_one_side_of_the_hold_out(spark):
+    # Made-up titles in two cases.
+    rows = [(t, "TV") for i in range(60) for t in (f"Acme Set {i}", f"ACME SET {i}")]
+    train, held = learning.split_labels(spark.createDataFrame(rows, "title string, product_type string"))
+    sides = [{r.title.lower() for r in side.collect()} for side in (train, held)]
+    assert sides[0] and sides[1] and not sides[0] & sides[1]
