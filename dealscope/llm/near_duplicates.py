@@ -14,7 +14,10 @@ similarity of at least ``similarity``; linked documents form groups.
    region and the number of pairs stays linear in the number of nodes.
 3. Pairs whose signatures are too different are left out, by a margin of more
    than four standard errors.  The others are confirmed on their full sets.
-4. Connected components of the confirmed links are the groups.
+4. Connected components of the confirmed links are groups so far.
+5. Step 2 leaves out pairs in crowded regions.  Nodes there are joined on the rarest shingles of their sets: two sets as alike
+   as asked have one of these in common.  Only pairs of different groups are
+   formed, confirmed as in step 3, and their links merge groups.
 
 Defined cases: words are runs of non-blank bytes, A-Z in lower case; a text
 with fewer words than a shingle is one shingle; a text without words, or null,
@@ -32,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.llm.words import hash_runs, hash_sequences, mix, text_slices, word_runs
-from dealscope.operators.graph import connected_components
+from dealscope.operators.graph import connected_components, pairs_between
 from dealscope.plans.outputs import stage
 from dealscope.session import new_run_dir, tables
 
@@ -43,6 +46,8 @@ MIN_PREFIX = 3
 #: A node meets its next ``CLOSE`` neighbours in every order, and up to ``NEIGHBOURS``
 #: of them as long as they share more values than the last of these does.
 CLOSE, NEIGHBOURS = 4, 12
+#: Counters for the frequency of shingles; those with equal hashes share one.
+COUNTERS = 1 << 18
 _ODD = mix(np.arange(1, TREES * DEPTH + 1)).astype(np.uint32) | np.uint32(1)
 _ADD = mix(np.arange(1001, TREES * DEPTH + 1001)).astype(np.uint32)
 
@@ -94,9 +99,15 @@ def _signatures(batches, words: int):
 
 
 def _neighbours(batches):
-    """Pairs of nodes that stand near each other in a sorted order."""
+    """Pairs of nodes that stand near each other in a sorted order.
+
+    A node paired with itself may have alike nodes that it was not compared with,
+    since its region is crowded.
+    """
     tail = None
     for batch in batches:
+        if not batch.num_rows:
+            continue
         tree = batch.column(0).to_numpy()
         keys = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u4").reshape(-1, DEPTH)
         nodes = batch.column(2).to_numpy()
@@ -116,11 +127,22 @@ def _neighbours(batches):
             i = np.flatnonzero(near)
             i = i[i + step >= fresh]  # earlier pairs were found with the batch before
             a, b = nodes[i], nodes[i + step]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            yield _pairs(a, b)
+        # A region is crowded where the last neighbour still belongs to it.
+        last = np.flatnonzero(shared[NEIGHBOURS] >= MIN_PREFIX)
+        steps = np.zeros(len(nodes) + 1, int)
+        steps[last] += 1
+        np.subtract.at(steps, last + NEIGHBOURS + 1, 1)
+        open_ended = np.cumsum(steps[:-1]) > 0
+        yield _pairs(nodes[open_ended], nodes[open_ended])
         tail = tuple(x[-NEIGHBOURS:] for x in (tree, keys, nodes))
 
 
+def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+
 def _alike(batches, least: float):
     """Pairs of signatures that agree in a share ``least`` of their values."""
     for batch in batches:
@@ -138,6 +160,36 @@ def _sets(batches, words: int):
                           pa.binary())], ["node", "shingles"])
 
 
+def _counts(batches):
+    """How many sets have a shingle of each counter."""
+    total = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for x in batch.column(0):
+            total += np.bincount(_counter(np.frombuffer(x.as_buffer(), np.uint64)),
+                                 minlength=COUNTERS)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _rarest(batches, counts: np.ndarray, similarity: float):
+    """The rarest shingles of each set, as many as leave less than a similar set shares."""
+    for batch in batches:
+        tokens, sizes = [np.zeros(0, np.uint64)], []
+        for x in batch.column(2):
+            x = np.frombuffer(x.as_buffer(), np.uint64)
+            size = len(x) - int(np.ceil(similarity * len(x) - 1e-9)) + 1
+            tokens.append(x[np.lexsort((x, counts[_counter(x)]))[:size]])
+            sizes.append(len(tokens[-1]))
+        row = np.repeat(np.arange(batch.num_rows), sizes)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(tokens).view(np.int64)), batch.column(1).take(pa.array(row)),
+             batch.column(0).take(pa.array(row))], ["token", "component", "node"])
+
+
 def _linked(batches, similarity: float):
     """Pairs whose full sets reach the similarity."""
     for batch in batches:
@@ -174,21 +226,44 @@ def near_duplicates(docs: DataFrame, path: str, words: int = 4,
         t.alias("tree"), F.substring("signature", t * (DEPTH * 4) + 1, F.lit(DEPTH * 4))
         .alias("key")))
     # The node itself ends the sort key, so a crowd of equal keys spreads over tasks.
-    pairs = stage(nodes.select(F.inline(keys), "node").repartitionByRange("tree", "key", "node")
-                  .sortWithinPartitions("tree", "key", "node")
-                  .mapInArrow(_neighbours, "a long, b long").distinct(), f"{path}/pairs")
+    near = stage(nodes.select(F.inline(keys), "node").repartitionByRange("tree", "key", "node")
+                 .sortWithinPartitions("tree", "key", "node")
+                 .mapInArrow(_neighbours, "a long, b long").distinct(), f"{path}/pairs")
+    crowd = near.where("a = b").select(F.col("a").alias("node"))
     margin = 4.2 * (similarity * (1 - similarity) / (TREES * DEPTH)) ** 0.5
-    likely = stage(_with_both(pairs, nodes, "signature").mapInArrow(
-        partial(_alike, least=similarity - margin), "a long, b long"), f"{path}/likely")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(
+
+    def alike(pairs: DataFrame, name: str) -> DataFrame:
+        return stage(_with_both(pairs, nodes, "signature").mapInArrow(
+            partial(_alike, least=similarity - margin), "a long, b long"), f"{path}/{name}")
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        return stage(_with_both(pairs, sets, "shingles").mapInArrow(
+            partial(_linked, similarity=similarity), "a long, b long"), f"{path}/{name}")
+
+    likely = alike(near.where("a < b"), "likely")
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).union(crowd).distinct().join(
         nodes.select("node", F.col("first_id").alias("doc_id")), "node")
     sets = stage(docs.join(wanted, "doc_id").select("node", "text").mapInArrow(
         partial(_sets, words=words), "node long, shingles binary"), f"{path}/sets")
-    links = stage(_with_both(likely, sets, "shingles").mapInArrow(
-        partial(_linked, similarity=similarity), "a long, b long"), f"{path}/links")
-    found = connected_components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
-    grouped = nodes.select("node", "first_id").join(found, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    found = connected_components(linked(likely, "links").select(
+        F.col("a").alias("u"), F.col("b").alias("v")))
+    grouped = stage(nodes.select("node", "first_id").join(found, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")), f"{path}/components")
+
+    crowded = stage(crowd.join(grouped, "node").join(sets, "node").select(
+        "node", "component", "shingles"), f"{path}/crowded")
+    counts = np.zeros(COUNTERS, np.int64)
+    used = crowded.select("shingles").mapInArrow(_counts, "counter long, n long").groupBy(
+        "counter").agg(F.sum("n").alias("n")).toArrow()
+    counts[used["counter"].to_numpy()] = used["n"].to_numpy()
+    rarest = stage(crowded.mapInArrow(partial(_rarest, counts=counts, similarity=similarity),
+                                      "token long, component long, node long"), f"{path}/rarest")
+    missed = linked(alike(pairs_between(rarest, path), "more_likely"), "more_links")
+    merged = connected_components(_with_both(missed, grouped, "component").select(
+        F.col("x").alias("u"), F.col("y").alias("v"))).select(
+            F.col("node").alias("component"), F.col("component").alias("whole"))
+    grouped = grouped.join(merged, "component", "left").select(
+        "node", "first_id", F.coalesce("whole", "component").alias("component"))
     names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     # Written first: only then can Spark split the join below at a set with many copies.
     groups = stage(grouped.join(names, "component").select("node", "component_id"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dealscope.functions.text import fold_text
 from dealscope.operators.aggregates import read_deals
+from dealscope.plans.outputs import stage
 from dealscope.session import shared_dir
 
 # Wording variants of a title: the share of words in common, and the MinHash bands
@@ -25,6 +26,10 @@ from dealscope.session import shared_dir
 SHARED_WORDS = 0.75
 TITLE_BANDS = 8
 
+# A component's nodes with one token are split into at most so many lists; so many
+# lists of a token are compared with all its others in one task.
+LISTS, LISTS_PER_TASK = 16, 500
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"),
@@ -79,6 +84,33 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             .select("node", F.least(F.col("node"), F.coalesce("m", "node")).alias("component")))
 
 
+def pairs_between(postings: DataFrame, path: str) -> DataFrame:
+    """Pairs (a, b) of nodes in different components that have a token in common.
+
+    ``postings`` has a row (token, component, node) for each token of a node.  Nodes
+    of one component are never paired, so a large one costs no pair per two members.
+    They travel in lists, and a common token's lists are dealt over several tasks.
+    Intermediate tables go to ``path``.
+    """
+    lists = stage(postings.groupBy("token", "component", F.pmod(
+        F.xxhash64("node"), F.lit(LISTS)).alias("list")).agg(
+            F.collect_set("node").alias("nodes")), f"{path}/lists")
+    mixed = stage(lists.groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.min("component").alias("low"),
+        F.max("component").alias("high")).where("low < high").select(
+            "token", F.ceil(F.col("n") / LISTS_PER_TASK).cast("int").alias("parts")),
+        f"{path}/mixed")
+    shared = stage(lists.join(mixed, "token"), f"{path}/shared")
+    left = shared.select("token", "component", "nodes", F.pmod(
+        F.xxhash64("component", "list"), "parts").cast("int").alias("part"))
+    right = shared.select("token", F.col("component").alias("other"), F.col("nodes").alias("others"),
+                          F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return (left.join(right, ["token", "part"]).where("component < other")
+            .select(F.explode("nodes").alias("a"), "others")
+            .select("a", F.explode("others").alias("b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def brand_title_components(deals: DataFrame) -> DataFrame:
     """Brands linked through shared exact titles, grouped transitively.
 

@@ -45,6 +45,18 @@ def test_every_operator_keeps_every_row(spark, docs):
     assert {r.component_id for r in groups if r.doc_id in (1, 2, 3)} == ({1} if n else set())
 
 
+def test_near_duplicates_in_a_crowd_are_all_found(spark):
+    # Made-up forms: any two have three quarters of their words in common, and the two
+    # of a pair have 0.82.
+    form = " ".join(f"form{i}" for i in range(120))
+    rows = [(k, " ".join([form, *(f"pair{k // 2}x{i}" for i in range(6)),
+                          *(f"own{k}x{i}" for i in range(14))])) for k in range(400)]
+    got = near_duplicates.near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string"), new_run_dir(spark, "test"),
+        words=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: k - k % 2 for k in range(400)}
+
+
 def test_toxicity_without_labels_scores_zero(spark, docs):
     model = toxicity.learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert {r.score for r in toxicity.score_toxicity(docs, model).collect()} <= {0.0}
