@@ -208,7 +208,7 @@ def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
             .select("a", "b", "x", "y"))
 
 
-def near_duplicates(docs: DataFrame, path: str, words: int = 4,
+def near_duplicates(docs: DataFrame, path: str, words: int = 5,
                     similarity: float = 0.8) -> DataFrame:
     """Groups of near-duplicates among ``docs`` (doc_id, text).
 
@@ -277,4 +277,4 @@ def near_duplicates(docs: DataFrame, path: str, words: int = 4,
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, by four-word shingles."""
     return near_duplicates(tables(spark, data_dir, "documents"),
-                           new_run_dir(spark, "near-duplicates"))
+                           new_run_dir(spark, "near-duplicates"), words=4)

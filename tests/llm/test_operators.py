@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+import corpus_pipeline
 from dealscope.llm import (chat, embedding_duplicates, language, language_model, mixing,
                            near_duplicates, packing, token_files, toxicity, vector_search)
 from dealscope.session import new_run_dir
@@ -57,6 +58,16 @@ def test_near_duplicates_in_a_crowd_are_all_found(spark):
     assert {r.doc_id: r.component_id for r in got} == {k: k - k % 2 for k in range(400)}
 
 
+def test_corpus_keeps_texts_alike_only_in_short_shingles(spark):
+    # Made-up texts: five of 203 words differ, which leaves 0.82 of the four-word
+    # shingles in common and 0.78 of the five-word ones.
+    words = [f"word{k}" for k in range(203)]
+    changed = [f"new{k}" if k % 40 == 20 else w for k, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))],
+                                 "doc_id long, text string")
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 2
+
+
 def test_toxicity_without_labels_scores_zero(spark, docs):
     model = toxicity.learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert {r.score for r in toxicity.score_toxicity(docs, model).collect()} <= {0.0}
