@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from dealscope.functions.text import fold_text
 from dealscope.operators.aggregates import read_deals
 from dealscope.plans.outputs import stage
-from dealscope.session import shared_dir
+from dealscope.session import new_run_dir, shared_dir
 
 # Wording variants of a title: the share of words in common, and the MinHash bands
-# of two values that find them (one variant in 1,000 at that share is missed).
+# of two values that find most of them.
 SHARED_WORDS = 0.75
 TITLE_BANDS = 8
 
@@ -145,16 +145,58 @@ def title_key(title) -> F.Column:
     return F.array_join(F.regexp_extract_all(inches, F.lit(r"([\p{L}\p{M}\p{N}]+(?:\.[0-9]+)?)"), 1), " ")
 
 
+def _words(key: str) -> Column:
+    return F.array_distinct(F.split(key, " "))
+
+
+def _digits(words: Column) -> Column:
+    return F.array_sort(F.filter(words, lambda w: w.rlike(r"\p{N}")))
+
+
+def _shared(a: Column | str, b: Column | str) -> Column:
+    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+
+
 def _same_product(keys: DataFrame) -> DataFrame:
-    """Pairs (u, v) of title keys that differ in a few words only.
+    """(node, component) for title keys that differ from another in a few words only.
 
     Both have the same first word, which names the maker, the same words with
     digits, which name sizes and models, and ``SHARED_WORDS`` of all their words in
-    common.  MinHash bands bring likely pairs together; each band compares its keys
-    with one of them, so no band forms all pairs.
+    common.  Comparing each MinHash band with one of its keys forms most clusters
+    without all pairs of a band; a join between these clusters finds every other link.
+    """
+    links = _banded_links(keys).checkpoint()
+    return connected_components(links.unionByName(
+        _links_between(keys, connected_components(links))))
+
+
+def _links_between(keys: DataFrame, clusters: DataFrame) -> DataFrame:
+    """All links (u, v) between keys of different clusters.
+
+    Two keys with ``SHARED_WORDS`` in common share one of the rarest words of each.
     """
-    words = F.array_distinct(F.split("cluster_key", " "))
-    digits = F.array_sort(F.filter(words, lambda w: w.rlike(r"\p{N}")))
+    path = new_run_dir(keys.sparkSession, "titles")
+    words = _words("cluster_key")
+    tokens = stage(keys.select("cluster_key", F.explode(F.transform(words, lambda w: F.xxhash64(
+        F.get(words, F.lit(0)), _digits(words), w))).alias("token")), f"{path}/tokens")
+    counts = stage(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")), f"{path}/counts")
+    size = F.size("tokens")
+    rarest = (tokens.join(counts, "token").groupBy("cluster_key")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("tokens"))
+              .select("cluster_key", F.explode(F.slice(
+                  "tokens", F.lit(1), (size - F.ceil(size * SHARED_WORDS) + 1).cast("int")))
+                  .alias("rare")))
+    postings = stage(rarest.join(clusters, F.col("cluster_key") == F.col("node"), "left").select(
+        F.col("rare.token").alias("token"), F.coalesce("component", "cluster_key").alias("component"),
+        F.col("cluster_key").alias("node")), f"{path}/postings")
+    return (pairs_between(postings, path).where(_shared(_words("a"), _words("b")) >= SHARED_WORDS)
+            .select(F.col("a").alias("u"), F.col("b").alias("v")))
+
+
+def _banded_links(keys: DataFrame) -> DataFrame:
+    """Links (u, v) between each band's keys and one of them."""
+    words = _words("cluster_key")
+    digits = _digits(words)
 
     def lowest(seed: Column) -> Column:
         return F.array_min(F.transform("words", lambda w: F.xxhash64(seed, w)))
@@ -167,10 +209,9 @@ def _same_product(keys: DataFrame) -> DataFrame:
             .agg(F.min_by(F.struct("cluster_key", "words"), F.xxhash64("band", "cluster_key"))
                  .alias("hub"), F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > 1).checkpoint())
-    shared = (F.size(F.array_intersect("words", "hub.words"))
-              / F.size(F.array_union("words", "hub.words")))
     return (banded.join(hubs, "band")
-            .where((F.col("cluster_key") != F.col("hub.cluster_key")) & (shared >= SHARED_WORDS))
+            .where((F.col("cluster_key") != F.col("hub.cluster_key"))
+                   & (_shared("words", "hub.words") >= SHARED_WORDS))
             .select(F.col("cluster_key").alias("u"), F.col("hub.cluster_key").alias("v")))
 
 
@@ -186,7 +227,7 @@ def near_duplicate_titles(deals: DataFrame) -> DataFrame:
     shared_dir(deals.sparkSession)
     titles = deals.groupBy("title").agg(F.count(F.lit(1)).alias("rows"))
     keyed = titles.withColumn("cluster_key", title_key(F.col("title"))).checkpoint()
-    linked = connected_components(_same_product(keyed.select("cluster_key").distinct()))
+    linked = _same_product(keyed.select("cluster_key").distinct())
     keyed = (keyed.join(linked, F.col("cluster_key") == F.col("node"), "left")
              .select("title", F.coalesce("component", "cluster_key").alias("cluster_key"), "rows")
              .checkpoint())

@@ -85,3 +85,13 @@ def test_reworded_titles_join_their_cluster(spark):
         spark.createDataFrame([(t,) for t in same + apart], "title string")).collect()}
     assert {got[t] for t in same} == {(min(same), 3)}
     assert all(got[t] == (t, 1) for t in apart)
+
+
+def test_every_pair_of_reworded_titles_is_found(spark):
+    # Made-up titles of eight words: the two of a pair differ in one word, others in two.
+    titles = [f"Halvora Wireless Over Ear Headphones Black {chr(97 + k // 26)}{chr(97 + k % 26)} {end}"
+              for k in range(60) for end in (f"left{chr(97 + k // 26)}{chr(97 + k % 26)}",
+                                             f"right{chr(97 + k // 26)}{chr(97 + k % 26)}")]
+    got = graph.near_duplicate_titles(spark.createDataFrame([(t,) for t in titles], "title string"))
+    assert {r.title: r.canonical_title for r in got.collect()} == {
+        t: titles[k - k % 2] for k, t in enumerate(titles)}
