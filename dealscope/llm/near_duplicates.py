@@ -15,7 +15,8 @@ similarity of at least ``similarity``; linked documents form groups.
 3. Pairs whose signatures are too different are left out, by a margin of more
    than four standard errors.  The others are confirmed on their full sets.
 4. Connected components of the confirmed links are groups so far.
-5. Step 2 leaves out pairs in crowded regions.  Nodes there are joined on the rarest shingles of their sets: two sets as alike
+5. Step 2 leaves out pairs in crowded regions and across the borders of tasks.
+   Nodes there are joined on the rarest shingles of their sets: two sets as alike
    as asked have one of these in common.  Only pairs of different groups are
    formed, confirmed as in step 3, and their links merge groups.
 
@@ -101,10 +102,10 @@ def _signatures(batches, words: int):
 def _neighbours(batches):
     """Pairs of nodes that stand near each other in a sorted order.
 
-    A node paired with itself may have alike nodes that it was not compared with,
-    since its region is crowded.
+    A node paired with itself may have alike nodes that it was not compared with:
+    its region is crowded, or may go on in another task.
     """
-    tail = None
+    tail, seen = None, 0
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -134,8 +135,18 @@ def _neighbours(batches):
         steps[last] += 1
         np.subtract.at(steps, last + NEIGHBOURS + 1, 1)
         open_ended = np.cumsum(steps[:-1]) > 0
+        if seen < NEIGHBOURS:
+            open_ended[:NEIGHBOURS] |= _same_region(tree, keys, 0)[:NEIGHBOURS]
         yield _pairs(nodes[open_ended], nodes[open_ended])
+        seen += batch.num_rows
         tail = tuple(x[-NEIGHBOURS:] for x in (tree, keys, nodes))
+    if tail is not None:
+        open_ended = tail[2][_same_region(tail[0], tail[1], -1)]
+        yield _pairs(open_ended, open_ended)
+
+
+def _same_region(tree: np.ndarray, keys: np.ndarray, row: int) -> np.ndarray:
+    return (tree == tree[row]) & (keys[:, :MIN_PREFIX] == keys[row, :MIN_PREFIX]).all(axis=1)
 
 
 def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:

@@ -9,7 +9,7 @@ import pytest
 
 from dealscope.llm import chat, language
 from dealscope.llm.embedding_duplicates import links_between
-from dealscope.llm.near_duplicates import shingle_sets
+from dealscope.llm.near_duplicates import DEPTH, _neighbours, shingle_sets
 from dealscope.llm.packing import best_fit
 from dealscope.llm.token_files import pack, unpack
 from dealscope.llm.tokens import TextEncoder
@@ -93,3 +93,16 @@ def test_role_repair_is_the_cheapest():
         path = chat._best_path([chat._COST[r] for r in roles], 0, chat._END)
         cost = lambda p: sum(chat._COST[r, a, b] for r, a, b in zip(roles, p, p[1:])) + chat._END[p[-1]]
         assert cost(path) == min(cost((0, *p)) for p in itertools.product(range(1, 4), repeat=3))
+
+
+def test_nodes_at_the_border_of_a_task_are_marked():
+    keys = [np.full(DEPTH, value, ">u4").tobytes() for value in (1, 2, 2, 3)]
+
+    def marked(rows):
+        batch = pa.RecordBatch.from_arrays(
+            [pa.array([0] * len(rows)), pa.array([keys[k] for k in rows]), pa.array(rows)],
+            ["tree", "key", "node"])
+        return {a.as_py() for out in _neighbours([batch]) for a, b in zip(*out.columns) if a == b}
+
+    assert 1 in marked([0, 1]) and 2 in marked([2, 3])
+    assert marked([0, 1, 2, 3]) == {0, 3}
