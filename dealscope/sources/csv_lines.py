@@ -38,24 +38,17 @@ def _commas_outside_quotes(line: Column, opens_quoted: Column) -> Column:
     return F.length(plain) - F.length(F.replace(plain, F.lit(","), F.lit("")))
 
 
-def assemble_records(lines: DataFrame, chunk_lines: int = 100_000,
-                     columns=DEALS_CSV_COLUMNS) -> DataFrame:
-    """Physical lines (file_name, line_no, line) to records (file_name,
-    first_line_no, record, n_lines, n_fields, closed), joining quoted line
-    breaks with '\n'.  Blank lines and header records are left out.
-
-    Fields are counted line by line, as commas outside quotes.  Only a record
-    with one field per column and all its quotes closed is put together, at any
-    length; for others ``record`` is null.  So a stray quote, which turns the
-    rest of a file into one record, costs a count and not that much memory.
+def record_lines(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
+    """Give every physical line (file_name, line_no, line) its record: adds
+    ``first_line_no``, where that starts, ``odd`` (the line's quotes modulo 2) and
+    ``opens_quoted`` (the line begins inside quotes).
 
     Pass one shuffles lines by (file, chunk) and, inside each chunk, records
     the quote parity before every line and the last line that would start a
     record for either parity the chunk might open with.  The per-chunk
     summary (one row per chunk) is prefix-scanned per file and checkpointed.
     Pass two reuses the same partitioning to mark record starts and give
-    every line the start of its record; a final exchange groups the lines of
-    each whole record.
+    every line the start of its record.
     """
     chunk = F.floor(F.col("line_no") / chunk_lines)
     in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
@@ -79,20 +72,35 @@ def assemble_records(lines: DataFrame, chunk_lines: int = 100_000,
                             F.max("last_start").over(earlier).alias("carry_start")).checkpoint()
     upto_here = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
     starts = F.when((F.col("parity_in") + F.col("parity_before")) % 2 == 0, F.col("line_no"))
-    resolved = (pass_one.join(chunks, ["file_name", "chunk"])
-                .withColumn("first_line_no",
-                            F.coalesce(F.max(starts).over(upto_here), F.col("carry_start"))))
+    return (pass_one.join(chunks, ["file_name", "chunk"])
+            .withColumn("first_line_no",
+                        F.coalesce(F.max(starts).over(upto_here), F.col("carry_start")))
+            .withColumn("opens_quoted", (F.col("parity_in") + F.col("parity_before")) % 2 == 1)
+            .select("file_name", "first_line_no", "line_no", "line", "odd", "opens_quoted"))
+
+
+def join_record_lines(resolved: DataFrame, columns=DEALS_CSV_COLUMNS,
+                      open_ends: bool = False) -> DataFrame:
+    """Lines that know their record to (file_name, first_line_no, record, n_lines,
+    n_fields, closed), joining quoted line breaks with '\n'.  Blank lines and header
+    records are left out.
+
+    Fields are counted line by line, as commas outside quotes.  Only a record
+    with one field per column and all its quotes closed is put together, at any
+    length; for others ``record`` is null.  So a stray quote, which turns the
+    rest of a file into one record, costs a count and not that much memory.
+    With ``open_ends``, the end of the file closes a record's last quote.
+    """
     key = ["file_name", "first_line_no"]
     is_first = F.col("line_no") == F.col("first_line_no")
-    opens_quoted = (F.col("parity_in") + F.col("parity_before")) % 2 == 1
     spans = (resolved.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_lines"),
-        (F.sum(_commas_outside_quotes(F.col("line"), opens_quoted)) + 1).alias("n_fields"),
+        (F.sum(_commas_outside_quotes(F.col("line"), F.col("opens_quoted"))) + 1).alias("n_fields"),
         (F.sum("odd") % 2 == 0).alias("closed"),
         F.max(is_first & F.split("line", ",")[0].isin(columns[0], f'"{columns[0]}"')).alias("header"),
         F.max(F.length("line")).alias("longest"))
         .where(~F.col("header") & ((F.col("n_lines") > 1) | (F.col("longest") > 0))))
-    whole = (F.col("n_fields") == len(columns)) & F.col("closed")
+    whole = (F.col("n_fields") == len(columns)) & (F.col("closed") | F.lit(open_ends))
     texts = (resolved.join(spans.where(whole).select(*key), key, "left_semi").groupBy(*key)
              .agg(F.array_join(F.array_sort(F.collect_list(F.struct("line_no", "line")))["line"],
                                "\n").alias("record")))
@@ -101,14 +109,23 @@ def assemble_records(lines: DataFrame, chunk_lines: int = 100_000,
         "n_lines", F.col("n_fields").cast("int").alias("n_fields"), "closed")
 
 
+def assemble_records(lines: DataFrame, chunk_lines: int = 100_000,
+                     columns=DEALS_CSV_COLUMNS) -> DataFrame:
+    """Physical lines (file_name, line_no, line) to records, see ``join_record_lines``."""
+    return join_record_lines(record_lines(lines, chunk_lines), columns)
+
+
 def split_fields(record: Column) -> Column:
     """Fields of a CSV record: commas outside quotes separate; a quoted field
-    loses its outer quotes and doubled quotes become one; empty is null."""
+    loses its outer quotes and doubled quotes become one; empty is null.  A quote
+    that nothing closes reaches to the end of the record."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
     def unquote(f):
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
         inner = F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-        value = F.when(quoted, inner).otherwise(f)
+        left_open = f.startswith('"') & (_quote_count(f) % 2 == 1)
+        rest = F.replace(f.substr(F.lit(2), F.length(f)), F.lit('""'), F.lit('"'))
+        value = F.when(left_open, rest).when(quoted, inner).otherwise(f)
         return F.when(value == "", F.lit(None)).otherwise(value)
     return F.transform(raw, unquote)
 

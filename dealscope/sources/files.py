@@ -10,10 +10,11 @@ may contain them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dealscope.plans.outputs import stage
 from dealscope.sources.common import NULL_TOKENS, missing_as_null
 from dealscope.sources.csv_lines import DEALS_CSV_COLUMNS, typed_deals
 
@@ -37,6 +38,43 @@ def read_source_csv(spark: SparkSession, path: str, columns: list[str],
                         else F.lit(None).cast("string").alias(c) for c in columns])
 
 
+def _file_name(path: Column) -> Column:
+    """The name in a file's encoded path, or the value of a folder ``file_name=<value>`` above
+    it, as Spark writes when text is partitioned by that column."""
+    def decoded(text):
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    folder = F.regexp_extract(path, "/file_name=([^/]*)/", 1)
+    return F.when(folder != "", decoded(decoded(folder))).otherwise(
+        decoded(F.element_at(F.split(path, "/"), -1)))
+
+
+def file_names(spark: SparkSession, path: str) -> DataFrame:
+    """The names of all files under ``path``, empty ones included; none is opened."""
+    files = spark.read.option("recursiveFileLookup", "true").text(path).inputFiles()
+    return spark.createDataFrame([(f,) for f in files], "path string").select(
+        _file_name(F.col("path")).alias("file_name")).distinct()
+
+
+def read_numbered_lines(spark: SparkSession, path: str, staging_path: str) -> DataFrame:
+    """Text files to (file_name, line_no, line), a file of any size read by many tasks.
+
+    Spark cuts files into byte ranges at line ends, and knows each line's range.  The
+    lines are stored with their place inside the range, and the ranges' line counts,
+    a small table, then number them through.  Only a newline ends a line.
+    """
+    lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+             .select(_file_name(F.col("_metadata.file_path")).alias("file_name"),
+                     F.col("_metadata.file_block_start").alias("start"),
+                     F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")))
+    lines = stage(lines, staging_path)
+    ranges = lines.groupBy("file_name", "start").agg(F.min("at").alias("first"),
+                                                     F.count(F.lit(1)).alias("n"))
+    in_file = Window.partitionBy("file_name").orderBy("start")
+    ranges = ranges.withColumn("earlier", F.sum("n").over(in_file) - F.col("n")).drop("n")
+    return lines.join(ranges, ["file_name", "start"]).select(
+        "file_name", (F.col("earlier") + F.col("at") - F.col("first") + 1).alias("line_no"), "line")
+
+
 def _deals_csv_records(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType())
                            for c in (*DEALS_CSV_COLUMNS, _BAD_RECORD)])
