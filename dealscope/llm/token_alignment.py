@@ -41,8 +41,8 @@ from dealscope.session import new_run_dir, tables
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 #: Documents, and about how many bytes of text, that share one set of bitmaps.
-BLOCK_DOCS = 1 << 13
-BLOCK_BYTES = 16 << 20
+BLOCK_DOCS = 1 << 12
+BLOCK_BYTES = 8 << 20
 
 #: Bytes that surely don't begin a white-space character of any script.
 _SOLID = np.zeros(256, bool)
@@ -75,7 +75,7 @@ class Aligner:
     starts afresh, which changes the time taken and never the result.
     """
 
-    def __init__(self, byte_bpe: str, pieces: str, max_kept: int = 400_000):
+    def __init__(self, byte_bpe: str, pieces: str, max_kept: int = 250_000):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
         self._a = Tokenizer.from_file(byte_bpe)
