@@ -66,7 +66,9 @@ def stratified_deal_sample(deals: DataFrame, fraction: float | dict = 0.01,
             chosen = F.when(F.col("data_source") == source, F.lit(float(share))).otherwise(chosen)
     else:
         chosen = F.lit(float(fraction))
-    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    # The file's name and partition folders: a copy of the table gives the same sample.
+    place = F.regexp_extract("_metadata.file_path", r"((?:/[^/=]+=[^/]*)*/[^/]+)$", 1)
+    draw = F.xxhash64(F.lit(seed), place, F.col("_metadata.row_index"))
     return deals.where(F.pmod(draw, F.lit(1 << 53)) / float(1 << 53) < chosen)
 
 

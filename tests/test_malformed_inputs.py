@@ -26,7 +26,7 @@ def test_unknown_marked_sections_are_skipped(html):
 def test_only_whole_json_objects_are_valid(spark):
     good = ['{"a":1}', ' {"a":[1]} \n', "{}", '{"a":"}"}']
     bad = ['{"a":1} x', "{'a':1}", '{"a":NaN}', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]',
-           '{"a":1}}', "[1]", "1", "", '{"a":', None]
+           '{"a":1}}', '{"a":1}],"y":[1', '{"a":1}],"y":[{"b":2}', '{"a":1}]],"y":[[1]', "[1]", "1", "", '{"a":', None]
     rows = spark.createDataFrame([(x,) for x in good + bad], "body string")
     assert [r[0] for r in rows.select(is_json_object("body")).collect()] == (
         [True] * len(good) + [False] * len(bad))

@@ -1,6 +1,7 @@
 """Data-quality jobs, label checks, input health and sketches."""
 
 import math
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from dealscope.operators import responses as resp
 from dealscope.operators import sketches as sk
 from dealscope.operators.aggregates import read_deals
 from dealscope.operators.analytics import discount_rows
-from tests.conftest import assert_matches_sql, data_dir
+from tests.conftest import assert_matches_sql, data_dir, rows_of
 
 CASES = [
     (q.validate_deals_job, q.VALIDATE_DEALS_SQL),
@@ -90,7 +91,7 @@ def test_approx_quantiles_rank_error(spark):
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
 
 
-def test_top_brands_and_sample(spark):
+def test_top_brands_and_sample(spark, tmp_path):
     deals = read_deals(spark, data_dir("sf0.01"))
     n = deals.count()
     counts = {r.brand: r["count"] for r in deals.groupBy(F.coalesce("brand", F.lit("")).alias("brand"))
@@ -99,7 +100,11 @@ def test_top_brands_and_sample(spark):
     assert {b for b, c in counts.items() if c >= 0.01 * n} <= set(got)
     assert all(counts[b] >= 0.005 * n and abs(c - counts[b]) <= 0.001 * n for b, c in got.items())
     a = sk.stratified_deal_sample(deals, seed=7)
-    assert sorted(a.collect()) == sorted(sk.stratified_deal_sample(deals, seed=7).collect())
+    assert rows_of(a) == rows_of(sk.stratified_deal_sample(deals, seed=7))
+    copy = tmp_path / "elsewhere" / "deal_snapshots.parquet"
+    copy.parent.mkdir()
+    shutil.copyfile(f"{data_dir('sf0.01')}/deal_snapshots.parquet", copy)
+    assert rows_of(a) == rows_of(sk.stratified_deal_sample(spark.read.parquet(str(copy)), seed=7))
     per_source = {r.data_source: r["count"] for r in deals.groupBy("data_source").count().collect()}
     for r in a.groupBy("data_source").count().collect():
         m = 0.01 * per_source[r.data_source]
