@@ -197,3 +197,8 @@ def sale_card_share_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
 def unparsed_rating_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale cards whose rating text the rating pattern cannot read."""
     return listings.unparsed_rating_texts(tables(spark, data_dir, "listing_pages"))
+
+
+def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which crawls reached their last page, and which pages must be fetched again."""
+    return listings.crawl_completeness(tables(spark, data_dir, "listing_pages"))

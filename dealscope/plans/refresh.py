@@ -260,6 +260,14 @@ def pricediff_dashboard_from_result_files(spark: SparkSession, data_dir: str) ->
     return results.read_pricediff_results(tables(spark, data_dir, "job_outputs"))
 
 
+def reconcile_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored counts against stored rating histograms, name by name; lines that can't be
+    read go to the run's quarantine."""
+    compared, unreadable = results.reconcile_results(tables(spark, data_dir, "job_outputs"))
+    write_table(unreadable, f"{new_run_dir(spark, 'reconcile')}/quarantine")
+    return compared
+
+
 def scan_result_dirs(spark: SparkSession, data_dir: str, prefix: str = "output-") -> DataFrame:
     """Every stored result line under folders starting with ``prefix``."""
     return results.scan_result_dirs(tables(spark, data_dir, "job_outputs"), prefix)

@@ -8,6 +8,8 @@ part_file, line_no, line) and rebuild the dashboard tables from them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,25 +48,25 @@ def read_kv_results(lines: DataFrame, *keep: str) -> DataFrame:
                                        F.trim(value).try_cast("double").alias("value"))
 
 
-def read_count_results(lines: DataFrame, prefix: str = "output-count") -> DataFrame:
-    """Count result lines to (line_id, run_id, filter_type, name, count);
+_LINE = ("line_id", "run_id", "filter_type")
+
+
+def read_count_results(lines: DataFrame, prefix: str = "output-count", keep=_LINE) -> DataFrame:
+    """Count result lines to (*keep, name, count);
     the count is read as a number and truncated.  Lines without a tab are
     left out (see ``bad_result_lines``)."""
-    found = read_kv_results(scan_result_dirs(lines, prefix), "line_id", "run_id", "filter_type")
-    return found.select("line_id", "run_id", "filter_type", "name",
-                        _whole(F.col("value")).alias("count"))
+    found = read_kv_results(scan_result_dirs(lines, prefix), *keep)
+    return found.select(*keep, "name", _whole(F.col("value")).alias("count"))
 
 
-def read_rating_results(lines: DataFrame, prefix: str = "output-rating") -> DataFrame:
-    """Histogram lines to (line_id, run_id, filter_type, name, rating,
-    rating_count); the key splits at its last colon, so names may hold colons."""
+def read_rating_results(lines: DataFrame, prefix: str = "output-rating", keep=_LINE) -> DataFrame:
+    """Histogram lines to (*keep, name, rating, rating_count); the key splits at its last colon, so names may hold colons."""
     scanned = scan_result_dirs(lines, prefix)
     has_tab, key, value = _first_tab_split(F.col("line"))
     colon = F.length(key) - F.locate(":", F.reverse(key)) + 1
     has_colon = F.coalesce(F.instr(key, ":") > 0, F.lit(False))
     return (scanned.where(has_tab & has_colon)
-            .select("line_id", "run_id", "filter_type",
-                    F.substring(key, F.lit(1), colon - 1).alias("name"),
+            .select(*keep, F.substring(key, F.lit(1), colon - 1).alias("name"),
                     F.trim(F.substring(key, colon + 1, F.lit(1 << 30))).try_cast("double")
                     .alias("rating"),
                     _whole(F.trim(value).try_cast("double")).alias("rating_count")))
@@ -87,6 +89,33 @@ def bad_result_lines(lines: DataFrame, prefix: str, need_colon: bool) -> DataFra
                                      F.lit("unsplittable_line").alias("reason"))
 
 
+def reconcile_results(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(comparison, unreadable lines): the counts of each stored set of results against
+    the sums of its rating histograms.
+
+    A set is a parent folder and a dimension for which both kinds of line exist.  Names
+    that only one kind has are compared too; lines without a readable number are left out.
+    """
+    keep = ("line_id", "run_id", "folder", "filter_type")
+    counts = read_count_results(lines, keep=keep).withColumnRenamed("count", "counted")
+    bins = read_rating_results(lines, keep=keep).withColumnRenamed("rating_count", "binned")
+    both = counts.where("counted IS NOT NULL").select(*keep, "name", "counted").unionByName(
+        bins.where("binned IS NOT NULL").select(*keep, "name", "binned"), allowMissingColumns=True)
+    root = F.regexp_extract("folder", "(?s)^(.*)/[^/]*$", 1)
+    names = both.groupBy(root.alias("root"), "filter_type", "name").agg(
+        F.sum("counted").alias("counted"), F.sum("binned").alias("binned"))
+    sets = names.groupBy("root", "filter_type").agg(
+        F.count("counted").alias("c"), F.count("binned").alias("b")).where("c > 0 AND b > 0")
+    compared = names.join(sets, ["root", "filter_type"], "left_semi").withColumn(
+        "difference", F.coalesce("counted", F.lit(0)) - F.coalesce("binned", F.lit(0)))
+    bad = [bad_result_lines(lines, "output-count", False), bad_result_lines(lines, "output-rating", True)]
+    for found, value in ((counts, "counted"), (bins, "binned")):
+        numberless = found.where(F.col(value).isNull()).select("line_id")
+        bad.append(lines.join(numberless, "line_id", "left_semi").select(
+            "line_id", "run_id", "folder", "line", F.lit("no_number").alias("reason")))
+    return compared, reduce(DataFrame.unionByName, bad)
+
+
 # Reference SQL (DuckDB) ---------------------------------------------------------------
 
 _DUCK_SEGMENT = "split_part(folder, '/', -1)"
