@@ -16,9 +16,11 @@ similarity of at least ``similarity``; linked documents form groups.
    than four standard errors.  The others are confirmed on their full sets.
 4. Connected components of the confirmed links are groups so far.
 5. Step 2 leaves out pairs in crowded regions and across the borders of tasks.
-   Nodes there are joined on the rarest shingles of their sets: two sets as alike
-   as asked have one of these in common.  Only pairs of different groups are
-   formed, confirmed as in step 3, and their links merge groups.
+   Nodes there are joined on the rarest shingles of their sets.  Only shingles that
+   several groups have in common count, and a pair is formed only where enough of
+   them are left in both sets for the similarity: so no pair that can be linked is
+   lost, and a set with many shingles of its own meets few members of a crowd.
+   Pairs are confirmed as in step 3, and their links merge groups.
 
 Defined cases: words are runs of non-blank bytes, A-Z in lower case; a text
 with fewer words than a shingle is one shingle; a text without words, or null,
@@ -32,11 +34,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealscope.llm.words import hash_runs, hash_sequences, mix, text_slices, word_runs
-from dealscope.operators.graph import connected_components, pairs_between
+from dealscope.operators.graph import connected_components
 from dealscope.plans.outputs import stage
 from dealscope.session import new_run_dir, tables
 
@@ -47,8 +50,8 @@ MIN_PREFIX = 3
 #: A node meets its next ``CLOSE`` neighbours in every order, and up to ``NEIGHBOURS``
 #: of them as long as they share more values than the last of these does.
 CLOSE, NEIGHBOURS = 4, 12
-#: Counters for the frequency of shingles; those with equal hashes share one.
-COUNTERS = 1 << 18
+#: Shingles that a Python worker hands to Spark at once.
+SHINGLES_AT_ONCE = 1 << 18
 _ODD = mix(np.arange(1, TREES * DEPTH + 1)).astype(np.uint32) | np.uint32(1)
 _ADD = mix(np.arange(1001, TREES * DEPTH + 1001)).astype(np.uint32)
 
@@ -171,34 +174,19 @@ def _sets(batches, words: int):
                           pa.binary())], ["node", "shingles"])
 
 
-def _counts(batches):
-    """How many sets have a shingle of each counter."""
-    total = np.zeros(COUNTERS, np.int64)
+def _shingles(batches):
+    """A row for each shingle of each set."""
     for batch in batches:
-        for x in batch.column(0):
-            total += np.bincount(_counter(np.frombuffer(x.as_buffer(), np.uint64)),
-                                 minlength=COUNTERS)
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
-
-
-def _counter(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(COUNTERS)).astype(np.int64)
-
-
-def _rarest(batches, counts: np.ndarray, similarity: float):
-    """The rarest shingles of each set, as many as leave less than a similar set shares."""
-    for batch in batches:
-        tokens, sizes = [np.zeros(0, np.uint64)], []
-        for x in batch.column(2):
-            x = np.frombuffer(x.as_buffer(), np.uint64)
-            size = len(x) - int(np.ceil(similarity * len(x) - 1e-9)) + 1
-            tokens.append(x[np.lexsort((x, counts[_counter(x)]))[:size]])
-            sizes.append(len(tokens[-1]))
-        row = np.repeat(np.arange(batch.num_rows), sizes)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(tokens).view(np.int64)), batch.column(1).take(pa.array(row)),
-             batch.column(0).take(pa.array(row))], ["token", "component", "node"])
+        sizes = pc.binary_length(batch.column(2)).to_numpy() // 8
+        part = np.cumsum(sizes) // SHINGLES_AT_ONCE
+        for k in np.unique(part):
+            rows = np.flatnonzero(part == k)
+            shingles = b"".join(batch.column(2).take(pa.array(rows)).to_pylist())
+            row = np.repeat(rows, sizes[rows])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.frombuffer(shingles, np.int64)), batch.column(0).take(pa.array(row)),
+                 batch.column(1).take(pa.array(row)), pa.array(sizes[row], pa.int64())],
+                ["shingle", "node", "component", "size"])
 
 
 def _linked(batches, similarity: float):
@@ -219,6 +207,35 @@ def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
             .select("a", "b", "x", "y"))
 
 
+def _pairs_between_groups(sets: DataFrame, path: str, similarity: float) -> DataFrame:
+    """Pairs (a, b) of ``sets`` (node, component, shingles) that may be linked although
+    their components differ.
+
+    All sets list their shingles in one order, rare ones first.  Two sets have nothing
+    in common before their first common shingle, so what is left of both from there on
+    limits their intersection.  Shingles of one component are in no intersection.
+    """
+    shingles = stage(sets.mapInArrow(
+        _shingles, "shingle long, node long, component long, size long"), f"{path}/shingles")
+    common = stage(shingles.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("n"), F.min("component").alias("low"),
+        F.max("component").alias("high")).where("low < high").select("shingle", "n"),
+        f"{path}/common")
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), F.desc("shingle")))
+    rarest = stage(shingles.join(common, "shingle").withColumn("left", left).where(
+        F.col("left") >= similarity * F.col("size") - 1e-6).drop("n"), f"{path}/rarest")
+    # An intersection is at least this share of both sizes together.
+    share = similarity / (1 + similarity)
+    small = rarest.where(F.col("left") >= 2 * share * F.col("size") - 1e-6).alias("s")
+    large = rarest.alias("l")
+    return small.join(large, (F.col("s.shingle") == F.col("l.shingle"))
+                      & (F.struct("s.size", "s.node") < F.struct("l.size", "l.node"))
+                      & (F.least("s.left", "l.left")
+                         >= share * (F.col("s.size") + F.col("l.size")) - 1e-6)
+                      & (F.col("s.component") != F.col("l.component"))).select(
+        F.least("s.node", "l.node").alias("a"), F.greatest("s.node", "l.node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, path: str, words: int = 5,
                     similarity: float = 0.8) -> DataFrame:
     """Groups of near-duplicates among ``docs`` (doc_id, text).
@@ -263,13 +280,8 @@ def near_duplicates(docs: DataFrame, path: str, words: int = 5,
 
     crowded = stage(crowd.join(grouped, "node").join(sets, "node").select(
         "node", "component", "shingles"), f"{path}/crowded")
-    counts = np.zeros(COUNTERS, np.int64)
-    used = crowded.select("shingles").mapInArrow(_counts, "counter long, n long").groupBy(
-        "counter").agg(F.sum("n").alias("n")).toArrow()
-    counts[used["counter"].to_numpy()] = used["n"].to_numpy()
-    rarest = stage(crowded.mapInArrow(partial(_rarest, counts=counts, similarity=similarity),
-                                      "token long, component long, node long"), f"{path}/rarest")
-    missed = linked(alike(pairs_between(rarest, path), "more_likely"), "more_links")
+    missed = linked(alike(_pairs_between_groups(crowded, path, similarity), "more_likely"),
+                    "more_links")
     merged = connected_components(_with_both(missed, grouped, "component").select(
         F.col("x").alias("u"), F.col("y").alias("v"))).select(
             F.col("node").alias("component"), F.col("component").alias("whole"))

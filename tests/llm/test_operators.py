@@ -1,6 +1,7 @@
 """Corpus operators on small made-up tables with nulls, repeats and no rows."""
 
 import os
+import random
 
 import pytest
 
@@ -102,3 +103,24 @@ def test_conversations_are_repaired_across_segments(spark, monkeypatch):
         ("assistant", "relabel")]
     assert "".join(r[2] for r in results[0][:3]) == (
         "<|im_start|>user\na\n<|im_end|>\n<|im_start|>assistant\nb<|im_end|>\n")
+
+
+def test_outsiders_of_a_crowd_form_few_pairs(spark, tmp_path):
+    # Made up for the test: one text with some words replaced at random places.
+    rng = random.Random(5)
+
+    def variant(name: str, changes: int, apart: int) -> list[str]:
+        words = [f"w{k}" for k in range(400)]
+        for k in range(changes):
+            words[k * apart + rng.randrange(apart - 5)] = f"{name}x{k}"
+        return words
+
+    crowd = [variant(f"in{n}", 4, 99) for n in range(200)]
+    outsiders = [variant(f"out{n}", 12, 33) for n in range(200)]
+    copies = [[*words[:-1], "end"] for words in outsiders[:40]]
+    texts = [" ".join(words) for words in crowd + outsiders + copies]
+    got = near_duplicates.near_duplicates(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(tmp_path), words=4)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {
+        n: 0 if n < 200 else n if n < 400 else n - 200 for n in range(440)}
+    assert spark.read.parquet(f"{tmp_path}/more_likely").count() < 10 * len(texts)
