@@ -4,23 +4,26 @@ Two documents are linked when the sets of their word shingles have a Jaccard
 similarity of at least ``similarity``; linked documents form groups.
 
 1. One pass over the texts gives each document its shingle set's size, a
-   fingerprint of the set, and a MinHash signature.  Documents with equal sets
-   are one *node* from here on, however many copies there are.
+   fingerprint of the set, a MinHash signature, and a *sketch*: the last two bits
+   of each of its values.  Documents with equal sets are one *node* from here on,
+   however many copies there are.
 2. The signature is cut into ``TREES`` keys of ``DEPTH`` values.  Each key sorts
    all nodes in an order of its own; nodes whose keys agree in a long prefix
    stand side by side.  A node is compared with its next neighbours that share
    at least ``MIN_PREFIX`` values; where a region is crowded, all but the
    nearest must share more than the crowd does, so the depth adapts to the
-   region and the number of pairs stays linear in the number of nodes.
-3. Pairs whose signatures are too different are left out, by a margin of more
-   than four standard errors.  The others are confirmed on their full sets.
+   region and the number of pairs stays linear in the number of nodes.  Sketches
+   travel with the keys: where they are too different for a link, by a margin of
+   more than four standard errors, no pair is formed.
+3. Pairs are confirmed on their full sets.
 4. Connected components of the confirmed links are groups so far.
 5. Step 2 leaves out pairs in crowded regions and across the borders of tasks.
    Nodes there are joined on the rarest shingles of their sets.  Only shingles that
    several groups have in common count, and a pair is formed only where enough of
    them are left in both sets for the similarity: so no pair that can be linked is
    lost, and a set with many shingles of its own meets few members of a crowd.
-   Pairs are confirmed as in step 3, and their links merge groups.
+   Pairs whose signatures are too different, by the same margin, are left out, the
+   others are confirmed as in step 3, and their links merge groups.
 
 Defined cases: words are runs of non-blank bytes, A-Z in lower case; a text
 with fewer words than a shingle is one shingle; a text without words, or null,
@@ -56,6 +59,13 @@ _ODD = mix(np.arange(1, TREES * DEPTH + 1)).astype(np.uint32) | np.uint32(1)
 _ADD = mix(np.arange(1001, TREES * DEPTH + 1001)).astype(np.uint32)
 
 
+def _least_share(similarity: float, by_chance: float = 0.0) -> float:
+    """The share of values in which the signatures of a link agree, less a margin of 4.2
+    standard errors; different values agree ``by_chance`` with that probability."""
+    share = similarity + (1 - similarity) * by_chance
+    return share - 4.2 * (share * (1 - share) / (TREES * DEPTH)) ** 0.5
+
+
 def shingle_sets(column: pa.Array, words: int):
     """Yield (first row, offsets, hashes): each text's distinct shingles, ascending."""
     for row, offsets, data in text_slices(column):
@@ -93,17 +103,27 @@ def _signatures(batches, words: int):
                     values[:, k] = np.minimum.reduceat(mixed, starts)
                 sets[full] = mix(np.add.reduceat(mix(hashes), starts)
                                  + sizes[full].astype(np.uint64))
-            signatures = np.full(len(sizes), None, object)
+            signatures, sketches = np.full((2, len(sizes)), None, object)
             signatures[full] = [v.tobytes() for v in values]
+            sketches[full] = [v.tobytes() for v in np.packbits(
+                np.concatenate([values & 1, values >> 1 & 1], axis=1).astype(bool), axis=1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(row, len(sizes)), pa.array(sizes, pa.int64()),
                  pa.array(sets.view(np.int64), mask=sizes == 0),
-                 pa.array(signatures, pa.binary())],
-                ["doc_id", "n_shingles", "node", "signature"])
+                 pa.array(signatures, pa.binary()), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "node", "signature", "sketch"])
+
 
+def _agreement(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The share of values in which sketches agree: one half holds the last bit of every
+    value, the other half the bit before."""
+    last, other = np.split(x ^ y, 2, axis=1)
+    return 1 - np.bitwise_count(last | other).sum(axis=1) / (TREES * DEPTH)
 
-def _neighbours(batches):
-    """Pairs of nodes that stand near each other in a sorted order.
+
+def _neighbours(batches, least: float = 0.0):
+    """Pairs of nodes that stand near each other in a sorted order, and whose sketches
+    agree in a share ``least`` of their values (0: there are no sketches).
 
     A node paired with itself may have alike nodes that it was not compared with:
     its region is crowded, or may go on in another task.
@@ -115,10 +135,13 @@ def _neighbours(batches):
         tree = batch.column(0).to_numpy()
         keys = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u4").reshape(-1, DEPTH)
         nodes = batch.column(2).to_numpy()
+        sketches = (np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint64)
+                    .reshape(len(nodes), -1) if least else np.zeros((len(nodes), 0), np.uint64))
         fresh = 0
         if tail is not None:
             fresh = len(tail[2])
-            tree, keys, nodes = (np.concatenate([t, x]) for t, x in zip(tail, (tree, keys, nodes)))
+            tree, keys, nodes, sketches = (
+                np.concatenate([t, x]) for t, x in zip(tail, (tree, keys, nodes, sketches)))
         shared = {}
         for step in range(1, NEIGHBOURS + 1):
             same = (keys[:-step] == keys[step:]) & (tree[:-step] == tree[step:])[:, None]
@@ -130,8 +153,8 @@ def _neighbours(batches):
                 near &= shared[step] > shared[NEIGHBOURS]
             i = np.flatnonzero(near)
             i = i[i + step >= fresh]  # earlier pairs were found with the batch before
-            a, b = nodes[i], nodes[i + step]
-            yield _pairs(a, b)
+            i = i[_agreement(sketches[i], sketches[i + step]) >= least]
+            yield _pairs(nodes[i], nodes[i + step])
         # A region is crowded where the last neighbour still belongs to it.
         last = np.flatnonzero(shared[NEIGHBOURS] >= MIN_PREFIX)
         steps = np.zeros(len(nodes) + 1, int)
@@ -142,7 +165,7 @@ def _neighbours(batches):
             open_ended[:NEIGHBOURS] |= _same_region(tree, keys, 0)[:NEIGHBOURS]
         yield _pairs(nodes[open_ended], nodes[open_ended])
         seen += batch.num_rows
-        tail = tuple(x[-NEIGHBOURS:] for x in (tree, keys, nodes))
+        tail = tuple(x[-NEIGHBOURS:] for x in (tree, keys, nodes, sketches))
     if tail is not None:
         open_ended = tail[2][_same_region(tail[0], tail[1], -1)]
         yield _pairs(open_ended, open_ended)
@@ -247,28 +270,26 @@ def near_duplicates(docs: DataFrame, path: str, words: int = 5,
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stage(docs.mapInArrow(
         partial(_signatures, words=words),
-        "doc_id long, n_shingles long, node long, signature binary"), f"{path}/signatures")
+        "doc_id long, n_shingles long, node long, signature binary, sketch binary"),
+        f"{path}/signatures")
     nodes = stage(signed.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.min("signature").alias("signature")), f"{path}/nodes")
+        F.min("doc_id").alias("first_id"), F.min("signature").alias("signature"),
+        F.min("sketch").alias("sketch")), f"{path}/nodes")
     keys = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.struct(
         t.alias("tree"), F.substring("signature", t * (DEPTH * 4) + 1, F.lit(DEPTH * 4))
         .alias("key")))
     # The node itself ends the sort key, so a crowd of equal keys spreads over tasks.
-    near = stage(nodes.select(F.inline(keys), "node").repartitionByRange("tree", "key", "node")
+    near = stage(nodes.select(F.inline(keys), "node", "sketch")
+                 .repartitionByRange("tree", "key", "node")
                  .sortWithinPartitions("tree", "key", "node")
-                 .mapInArrow(_neighbours, "a long, b long").distinct(), f"{path}/pairs")
-    crowd = near.where("a = b").select(F.col("a").alias("node"))
-    margin = 4.2 * (similarity * (1 - similarity) / (TREES * DEPTH)) ** 0.5
-
-    def alike(pairs: DataFrame, name: str) -> DataFrame:
-        return stage(_with_both(pairs, nodes, "signature").mapInArrow(
-            partial(_alike, least=similarity - margin), "a long, b long"), f"{path}/{name}")
+                 .mapInArrow(partial(_neighbours, least=_least_share(similarity, by_chance=1 / 4)),
+                             "a long, b long").distinct(), f"{path}/pairs")
+    likely, crowd = near.where("a < b"), near.where("a = b").select(F.col("a").alias("node"))
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         return stage(_with_both(pairs, sets, "shingles").mapInArrow(
             partial(_linked, similarity=similarity), "a long, b long"), f"{path}/{name}")
 
-    likely = alike(near.where("a < b"), "likely")
     wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).union(crowd).distinct().join(
         nodes.select("node", F.col("first_id").alias("doc_id")), "node")
     sets = stage(docs.join(wanted, "doc_id").select("node", "text").mapInArrow(
@@ -280,8 +301,10 @@ def near_duplicates(docs: DataFrame, path: str, words: int = 5,
 
     crowded = stage(crowd.join(grouped, "node").join(sets, "node").select(
         "node", "component", "shingles"), f"{path}/crowded")
-    missed = linked(alike(_pairs_between_groups(crowded, path, similarity), "more_likely"),
-                    "more_links")
+    more_likely = stage(_with_both(
+        _pairs_between_groups(crowded, path, similarity), nodes, "signature").mapInArrow(
+            partial(_alike, least=_least_share(similarity)), "a long, b long"), f"{path}/more_likely")
+    missed = linked(more_likely, "more_links")
     merged = connected_components(_with_both(missed, grouped, "component").select(
         F.col("x").alias("u"), F.col("y").alias("v"))).select(
             F.col("node").alias("component"), F.col("component").alias("whole"))
@@ -292,7 +315,7 @@ def near_duplicates(docs: DataFrame, path: str, words: int = 5,
     groups = stage(grouped.join(names, "component").select("node", "component_id"),
                    f"{path}/groups")
     component = F.coalesce("component_id", "doc_id")
-    return signed.drop("signature").join(groups, "node", "left").select(
+    return signed.drop("signature", "sketch").join(groups, "node", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"))
 

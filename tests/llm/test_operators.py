@@ -124,3 +124,17 @@ def test_outsiders_of_a_crowd_form_few_pairs(spark, tmp_path):
     assert {r.doc_id: r.component_id for r in got.collect()} == {
         n: 0 if n < 200 else n if n < 400 else n - 200 for n in range(440)}
     assert spark.read.parquet(f"{tmp_path}/more_likely").count() < 10 * len(texts)
+
+
+def test_texts_with_a_common_passage_form_few_pairs(spark, tmp_path):
+    # Made-up texts: all have 100 words in common and 60 of their own, and every tenth
+    # comes with a near copy.
+    passage = [f"common{k}" for k in range(100)]
+    texts = [[*passage, *(f"own{n}x{k}" for k in range(60))] for n in range(300)]
+    copies = [[*words[:-1], "end"] for words in texts[::10]]
+    rows = [(n, " ".join(words)) for n, words in enumerate(texts + copies)]
+    got = near_duplicates.near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path), words=4)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {
+        n: n if n < 300 else (n - 300) * 10 for n in range(330)}
+    assert spark.read.parquet(f"{tmp_path}/pairs").where("a < b").count() < len(texts)
